@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +27,12 @@ def description_markers(brand: str) -> list[str]:
 
 def clean_description(description: Column, brand: str = "Streamside") -> Column:
     """Cut before the earliest promotional marker (case-sensitive), then strip white space."""
-    alternatives = "|".join(re.escape(m).replace("\n", r"\n").replace("\r", r"\r")
-                            for m in description_markers(brand))
+    def java_literal(marker: str) -> str:
+        lead = len(marker) - len(marker.lstrip("\r\n"))
+        breaks = marker[:lead].replace("\r", r"\r").replace("\n", r"\n")
+        return breaks + r"\Q" + marker[lead:] + r"\E"
+
+    alternatives = "|".join(java_literal(m) for m in description_markers(brand))
     cut = F.regexp_replace(description, f"(?s)(?:{alternatives}).*$", "")
     return strip_ws(cut)
 
