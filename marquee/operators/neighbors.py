@@ -20,6 +20,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,6 +155,9 @@ def nearest_neighbors(queries: DataFrame, index: DataFrame, k: int = 10, metric:
     distance)`` with ranks 1..k.
     """
     check_metric(metric)
+    # Both inputs are read three times (two counts and the search): keep them after the first.
+    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    index = index.persist(StorageLevel.MEMORY_AND_DISK)
     n_queries = queries.count()
     n_index = index.count()
     if n_queries == 0 or n_index == 0:

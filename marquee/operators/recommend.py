@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import join_names
@@ -31,7 +31,8 @@ class ContentModel:
 
     @property
     def hybrid(self) -> bool:
-        return self.kind == "series"
+        """Series models append the count z-scores; a text-only series model has no scaler."""
+        return self.kind == "series" and bool(self.scaler)
 
 
 def training_docs(complete: DataFrame, kind: str) -> DataFrame:
@@ -43,19 +44,23 @@ def zscores(rows: DataFrame, stats: dict) -> DataFrame:
 
 
 def model_vectors(kind: str, weights: DataFrame, counted: DataFrame | None, stats: dict) -> DataFrame:
-    """Long vectors ``(id, term, value)``: text weights, plus count z-scores for series."""
-    if kind == "series":
+    """Long vectors ``(id, term, value)``: text weights, plus count z-scores when ``stats`` are given."""
+    if kind == "series" and stats:
         return feat.hybrid_vectors(weights, zscores(counted, stats))
     return weights.select("id", "term", F.col("weight").alias("value"))
 
 
-def fit_model(complete: DataFrame, kind: str) -> ContentModel:
-    """Fit the vocabulary, scaler and index of one kind on complete training titles."""
+def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None) -> ContentModel:
+    """Fit the vocabulary, scaler and index of one kind on complete training titles.
+
+    Series models are hybrid (text plus counts) unless ``hybrid=False`` asks for text only.
+    """
+    hybrid = (kind == "series") if hybrid is None else hybrid
     rows = complete.filter(F.col("showType") == kind)
     docs = training_docs(complete, kind)
     vocab = feat.fit_tfidf(docs)
     weights = feat.apply_tfidf(docs, vocab)
-    stats = feat.fit_scaler(rows, list(feat.SCALED)) if kind == "series" else {}
+    stats = feat.fit_scaler(rows, list(feat.SCALED)) if hybrid else {}
     long = model_vectors(kind, weights, rows, stats)
     vectors = sparse_rows(long, value="value")
     empty_t = F.array().cast("array<string>")
@@ -115,3 +120,19 @@ def enrich(lists: DataFrame, titles: DataFrame, kind: str) -> DataFrame:
         (na(F.col("directors")) if movie else F.lit("N/A")).alias("directors"),
         (F.lit("N/A") if movie else na(F.col("episode_count"))).alias("episode_count"),
         (F.lit("N/A") if movie else na(F.col("season_count"))).alias("season_count"))
+
+
+def refine_with_feedback(model: ContentModel, queries: DataFrame, already: DataFrame, n: int = 5,
+                         excluded_max: int = 9) -> DataFrame:
+    """n further titles per query text, none of them already recommended for the query.
+
+    ``queries``: ``(query_key, exclude_id, text)`` with the seed title's text and the feedback;
+    ``already``: ``(query_key, id)`` with at most ``excluded_max`` rows per query. The search asks
+    for ``n + excluded_max`` results beyond the seed, so after removing the earlier ones the best
+    n remaining are exact.
+    """
+    found = nearest_neighbors(query_vectors(model, queries), model.index, n + excluded_max)
+    rest = found.join(already, on=["query_key", "id"], how="left_anti")
+    w = Window.partitionBy("query_key").orderBy("rank")
+    return (rest.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+                .select("query_key", F.col("rank").cast("int"), "id", "similarity"))
