@@ -66,7 +66,8 @@ def _sparse_dot(q: pd.DataFrame, ix: pd.DataFrame) -> np.ndarray:
     dots = np.zeros((len(q), len(ix)), dtype=np.float64)
     if len(qt) == 0 or len(it) == 0:
         return dots
-    codes, uniques = pd.factorize(np.concatenate([qt, it]))
+    # Sorted codes fix the summation order, so scores are bit-identical however rows arrive.
+    codes, uniques = pd.factorize(np.concatenate([qt, it]), sort=True)
     qc, ic = codes[: len(qt)], codes[len(qt):]
     shared = np.intersect1d(np.unique(qc), np.unique(ic))
     if len(shared) == 0:
@@ -103,6 +104,7 @@ def _block_kernel(k: int, metric: str, dense: bool):
         if len(q) == 0 or len(ix) == 0:
             return pd.DataFrame({"query_key": [], "id": [], "similarity": [], "distance": [], "skey": []})
         ix = ix.sort_values("id", kind="stable").reset_index(drop=True)
+        q = q.sort_values("query_key", kind="stable").reset_index(drop=True)
         if dense:
             qm, im = _dense(q["values"]), _dense(ix["values"])
             if qm.shape[1] != im.shape[1]:
