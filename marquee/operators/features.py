@@ -28,21 +28,29 @@ def term_counts(docs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS)
     return exploded.groupBy("kind", "id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def fit_tfidf(docs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
-    """Vocabulary of each kind: ``(kind, term, df, idf)`` over documents ``(kind, id, text)``."""
+def fit_tfidf(docs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS,
+              counts: DataFrame | None = None) -> DataFrame:
+    """Vocabulary of each kind: ``(kind, term, df, idf)`` over documents ``(kind, id, text)``.
+
+    ``counts`` may pass in the documents' term counts when they are already computed.
+    """
     n_docs = docs.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-    dfs = term_counts(docs, stop_words).groupBy("kind", "term").agg(F.count(F.lit(1)).alias("df"))
+    counts = counts if counts is not None else term_counts(docs, stop_words)
+    dfs = counts.groupBy("kind", "term").agg(F.count(F.lit(1)).alias("df"))
+    # One row per kind (movie, series): a fixed, tiny table.
     vocab = dfs.join(F.broadcast(n_docs), on="kind")
     idf = F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     return vocab.select("kind", "term", F.col("df").cast("bigint"), idf.alias("idf"))
 
 
-def apply_tfidf(docs: DataFrame, vocab: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+def apply_tfidf(docs: DataFrame, vocab: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS,
+                counts: DataFrame | None = None) -> DataFrame:
     """Unit-length weights ``(kind, id, term, weight)``; terms outside the vocabulary are ignored.
 
     The norm is a window per document, bounded by the document's distinct terms.
     """
-    counts = term_counts(docs, stop_words).join(vocab.select("kind", "term", "idf"), on=["kind", "term"])
+    counts = counts if counts is not None else term_counts(docs, stop_words)
+    counts = counts.join(vocab.select("kind", "term", "idf"), on=["kind", "term"])
     raw = counts.withColumn("raw", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("kind", "id")))
     return raw.select("kind", "id", "term", (F.col("raw") / norm).alias("weight"))

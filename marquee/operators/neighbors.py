@@ -6,8 +6,7 @@ with matrix products over the terms the two blocks share and keeps only each que
 window over each query then merges its candidates from all index blocks (k per block). No row pair
 is ever materialised as a Spark row, no group holds more than two blocks, and hot terms cost the
 same as rare ones, so the search is exact at any vocabulary skew. Work grows as
-``queries x index``: that is the price of exact search, and the approximate search in
-``approximate_neighbors`` exists for catalogs where it is too high.
+``queries x index``: that is the price of exact search.
 
 Ordering: similarity rounded to 9 decimals descending, then id ascending (for Euclidean, distance
 rounded to 9 decimals ascending, then id). Titles with zero similarity fill short lists, so every
@@ -185,3 +184,4 @@ def nearest_neighbors(queries: DataFrame, index: DataFrame, k: int = 10, metric:
     w = Window.partitionBy("query_key").orderBy(F.desc("skey"), F.asc("id"))
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_key", F.col("rank").cast("int"), "id", "similarity", "distance")
+

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,10 @@ def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None) -> Con
     hybrid = (kind == "series") if hybrid is None else hybrid
     rows = complete.filter(F.col("showType") == kind)
     docs = training_docs(complete, kind)
-    vocab = feat.fit_tfidf(docs)
-    weights = feat.apply_tfidf(docs, vocab)
+    # Term counts feed both the vocabulary and the weights: tokenise once.
+    counts = feat.term_counts(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = feat.fit_tfidf(docs, counts=counts)
+    weights = feat.apply_tfidf(docs, vocab, counts=counts)
     stats = feat.fit_scaler(rows, list(feat.SCALED)) if hybrid else {}
     long = model_vectors(kind, weights, rows, stats)
     vectors = sparse_rows(long, value="value")

@@ -246,3 +246,4 @@ MOVIE_NEIGHBORS_SQL = _neighbors_sql("movie", _COSINE, "round(similarity, 9) DES
 SERIES_NEIGHBORS_SQL = _neighbors_sql("series", _COSINE, "round(similarity, 9) DESC", hybrid=True)
 EUCLIDEAN_MOVIE_NEIGHBORS_SQL = _neighbors_sql(
     "movie", "1 - sqrt(greatest(qsq + rsq - 2 * dot, 0))", "round(1 - similarity, 9)")
+
