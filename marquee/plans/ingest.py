@@ -145,10 +145,7 @@ def load_chart_alltime(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- audits and flows
 def _added_by_batch(dataset: str, raw: DataFrame) -> DataFrame:
     """Per job id, how many stage rows it contributes when batches apply in job order."""
-    if dataset == "titles":
-        valid = raw.filter(F.col("id").isNotNull())
-        winners = valid.groupBy("id").agg(F.min("job_id").alias("job_id"))
-    elif dataset == "videos":
+    if dataset in ("titles", "videos"):
         valid = raw.filter(F.col("id").isNotNull())
         winners = valid.groupBy("id").agg(F.min("job_id").alias("job_id"))
     else:

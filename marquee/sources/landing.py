@@ -14,7 +14,11 @@ def land_batches(df: DataFrame, root: str, dataset: str) -> str:
     never sees half of a batch.
     """
     path = f"{root.rstrip('/')}/{dataset}"
-    df.write.mode("append").partitionBy("job_id").json(path)
+    # Range-partition on (job id, row hash): each task writes a contiguous run of jobs, so a job
+    # lands in few files, and a job holding a third of all rows still spreads over many tasks.
+    spread = df.repartitionByRange(df.sparkSession.sparkContext.defaultParallelism, F.col("job_id"),
+                                   F.xxhash64(*[F.col(c) for c in df.columns]))
+    spread.write.mode("append").partitionBy("job_id").json(path)
     return path
 
 
