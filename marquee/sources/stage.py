@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
@@ -53,10 +54,15 @@ class StageStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         schema, part = STAGE_TABLES[name]
-        writer = rows.select(*[f.name for f in schema.fields]).write.mode("append")
+        rows = rows.select(*[f.name for f in schema.fields])
         if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
+            # Range-partition on (period, row hash): a period lands in few files, and a period
+            # holding a third of all rows still spreads over many tasks.
+            rows = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, F.col(part),
+                                           F.xxhash64(*[F.col(c) for c in rows.columns]))
+            rows.write.mode("append").partitionBy(part).parquet(self.path(name))
+        else:
+            rows.write.mode("append").parquet(self.path(name))
 
     def replace_raw(self, name: str, batch: DataFrame) -> DataFrame:
         """Replace the raw table of a dataset with the batch being loaded, and read it back."""

@@ -1,4 +1,4 @@
-"""Blocked exact search against a brute-force NumPy oracle, on vectors with odd rows."""
+"""Blocked exact search against a brute-force NumPy search, on vectors with odd rows."""
 
 import numpy as np
 import pytest
