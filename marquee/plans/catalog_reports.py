@@ -12,34 +12,14 @@ from pyspark.sql import functions as F
 from marquee.functions.text import flatten_list_text
 from marquee.operators import catalog as cat
 from marquee.plans.dashboard import LOADED_GLOBAL_SQL, loaded_global
-from marquee.plans.ingest import catalog
+from marquee.plans.ingest import CATALOG_SQL, catalog
 from marquee.session import run_dir
 from marquee.sources import landing
 from marquee.sources.catalog_pages import catalog_from_pages
 from marquee.sources.tables import read_table
 from marquee import schemas
 
-#: Catalog records and the loaded catalog, as SQL over the landed pages.
-CATALOG_SQL = """
-records AS (
-  SELECT job_id, page_no, CAST(pos AS INTEGER) AS position, year, s FROM (
-    SELECT job_id, page_no, year, unnest(shows) AS s, unnest(generate_series(0, len(shows) - 1)) AS pos
-    FROM title_pages WHERE message IS NULL)
-  WHERE s IS NOT NULL),
-catalog AS (
-  SELECT s.itemType AS itemType, s.showType AS showType, s.id AS id, s.imdbId AS imdbId, s.tmdbId AS tmdbId,
-         s.title AS title, s.overview AS overview, s.releaseYear AS releaseYear, s.originalTitle AS originalTitle,
-         s.genres AS genres, s.directors AS directors, s."cast" AS "cast", s.rating AS rating, s.runtime AS runtime,
-         year, s.firstAirYear AS firstAirYear, s.lastAirYear AS lastAirYear, s.creators AS creators,
-         s.seasonCount AS seasonCount, s.episodeCount AS episodeCount
-  FROM (SELECT *, row_number() OVER (PARTITION BY s.id ORDER BY job_id, page_no, position) AS rn
-        FROM records WHERE s.id IS NOT NULL)
-  WHERE rn = 1),
-features AS (
-  SELECT *, coalesce(array_to_string(list_transform(genres, lambda g: g.name), ' '), '') || ' ' ||
-            coalesce(array_to_string("cast", ' '), '') || ' ' ||
-            coalesce(array_to_string(directors, ' '), '') || ' ' || overview AS text
-  FROM catalog)"""
+
 
 
 def extract_catalog_records(spark: SparkSession, root: str) -> DataFrame:
@@ -183,3 +163,17 @@ def flatten_request_lists(spark: SparkSession, root: str) -> DataFrame:
                     flatten_list_text(F.col("genres"), values_only=True).alias("genres_values"),
                     flatten_list_text(F.col("cast")).alias("cast_words"),
                     flatten_list_text(F.col("directors")).alias("directors_words"))
+
+
+def _flatten_sql(column: str, values_only: bool = False) -> str:
+    piece = "string_split(p, ':')[-1]" if values_only else "p"
+    strip = f"regexp_replace(regexp_replace({piece}, '^\\s+|\\s+$', '', 'g'), '^[''\"]+|[''\"]+$', '', 'g')"
+    inner = f"regexp_replace({column}, '^[\\[\\]]+|[\\[\\]]+$', '', 'g')"
+    return f"coalesce(array_to_string(list_transform(string_split({inner}, ','), lambda p: {strip}), ' '), '')"
+
+
+FLATTEN_REQUEST_LISTS_SQL = f"""
+SELECT request_id, {_flatten_sql('genres')} AS genres_words, {_flatten_sql('genres', True)} AS genres_values,
+       {_flatten_sql('"cast"')} AS cast_words, {_flatten_sql('directors')} AS directors_words
+FROM rec_requests
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import charts
-from marquee.plans.ingest import stage_chart_alltime
+from marquee.plans.ingest import ALLTIME_SNAPSHOTS_SQL, LOADED_COUNTRY_SQL, LOADED_GLOBAL_SQL, stage_chart_alltime
 from marquee.sources.tables import read_table
 
 
@@ -22,17 +22,7 @@ def loaded_country(spark: SparkSession, root: str) -> DataFrame:
     return charts.loaded_chart(read_table(spark, root, "chart_country"))
 
 
-LOADED_GLOBAL_SQL = """
-loaded_global AS (
-  SELECT g.* FROM chart_global g
-  JOIN (SELECT week, min(job_id) AS job_id FROM chart_global GROUP BY week) f USING (week, job_id)
-)"""
 
-LOADED_COUNTRY_SQL = """
-loaded_country AS (
-  SELECT c.* FROM chart_country c
-  JOIN (SELECT week, min(job_id) AS job_id FROM chart_country GROUP BY week) f USING (week, job_id)
-)"""
 
 
 def latest_chart_row(spark: SparkSession, root: str) -> DataFrame:
@@ -66,12 +56,7 @@ latest AS (
   SELECT show_title, cumulative_weeks_in_top_10 FROM (
     SELECT *, row_number() OVER (PARTITION BY show_title ORDER BY week DESC, cumulative_weeks_in_top_10 DESC,
                                  weekly_rank, category, season_title NULLS FIRST) AS rn FROM rows) WHERE rn = 1),
-stamped AS (
-  SELECT *, CAST(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) - CAST(isodow(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) - 2 AS INTEGER) AS DATE) AS extraction_date
-  FROM chart_alltime),
-snap AS (
-  SELECT s.* FROM stamped s
-  JOIN (SELECT extraction_date, min(job_id) AS job_id FROM stamped GROUP BY extraction_date) f USING (extraction_date, job_id))
+{ALLTIME_SNAPSHOTS_SQL}
 SELECT s.extraction_date, s.category, s.rank, s.show_title,
        CASE WHEN starts_with(s.category, 'TV') THEN s.season_title END AS season_title,
        CAST(coalesce(l.cumulative_weeks_in_top_10, 1) AS BIGINT) AS cumulative_weeks_in_top_10

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
-from marquee.plans.ingest import catalog, land_feed_batches
+from marquee.plans.ingest import CATALOG_SQL, catalog, land_feed_batches
 from marquee.session import run_dir
 from marquee.sources import feeds
 from marquee.sources.tables import read_table
@@ -52,3 +52,26 @@ def export_training_snapshot(spark: SparkSession, root: str, as_of: dt.datetime
     schema = T.StructType([by_name[c] for c in SNAPSHOT_COLUMNS] +
                           [T.StructField("created_at", T.TimestampType(), True)])
     return feeds.read_csv_snapshot(spark, path, schema)
+
+
+LAND_BATCHES_SQL = f"""
+WITH {CATALOG_SQL}
+SELECT 'titles' AS dataset, job_id, count(*) AS rows FROM records GROUP BY job_id
+UNION ALL SELECT 'videos', job_id, count(*) FROM video_responses GROUP BY job_id
+UNION ALL SELECT 'chart_global', job_id, count(*) FROM chart_global GROUP BY job_id
+UNION ALL SELECT 'chart_country', job_id, count(*) FROM chart_country GROUP BY job_id
+UNION ALL SELECT 'chart_alltime', job_id, count(*) FROM chart_alltime GROUP BY job_id
+"""
+
+CHART_FEED_ROUNDTRIP_SQL = """
+SELECT week, category, weekly_rank, show_title, season_title, weekly_hours_viewed, run_time, weekly_views,
+       cumulative_weeks_in_top_10, is_staggered_launch, episode_launch_details
+FROM chart_global
+"""
+
+EXPORT_TRAINING_SNAPSHOT_SQL = f"""
+WITH {CATALOG_SQL}
+SELECT id, showType, title, overview, releaseYear, genres, directors, "cast", rating, runtime, seasonCount,
+       episodeCount, TIMESTAMP '2027-01-01 06:00:00' AS created_at
+FROM catalog
+"""

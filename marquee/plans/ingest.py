@@ -34,6 +34,100 @@ FEEDS = {"titles": "title_pages", "videos": "video_responses", "chart_global": "
 PERIOD = {"chart_global": "week", "chart_country": "week", "chart_alltime": "extraction_date"}
 
 
+# ---------------------------------------------------------------- SQL statements of loaded tables
+#: Catalog records and the loaded catalog, as SQL over the landed pages.
+CATALOG_SQL = """
+records AS (
+  SELECT job_id, page_no, CAST(pos AS INTEGER) AS position, year, s FROM (
+    SELECT job_id, page_no, year, unnest(shows) AS s, unnest(generate_series(0, len(shows) - 1)) AS pos
+    FROM title_pages WHERE message IS NULL)
+  WHERE s IS NOT NULL),
+catalog AS (
+  SELECT s.itemType AS itemType, s.showType AS showType, s.id AS id, s.imdbId AS imdbId, s.tmdbId AS tmdbId,
+         s.title AS title, s.overview AS overview, s.releaseYear AS releaseYear, s.originalTitle AS originalTitle,
+         s.genres AS genres, s.directors AS directors, s."cast" AS "cast", s.rating AS rating, s.runtime AS runtime,
+         year, s.firstAirYear AS firstAirYear, s.lastAirYear AS lastAirYear, s.creators AS creators,
+         s.seasonCount AS seasonCount, s.episodeCount AS episodeCount
+  FROM (SELECT *, row_number() OVER (PARTITION BY s.id ORDER BY job_id, page_no, position) AS rn
+        FROM records WHERE s.id IS NOT NULL)
+  WHERE rn = 1),
+features AS (
+  SELECT *, coalesce(array_to_string(list_transform(genres, lambda g: g.name), ' '), '') || ' ' ||
+            coalesce(array_to_string("cast", ' '), '') || ' ' ||
+            coalesce(array_to_string(directors, ' '), '') || ' ' || overview AS text
+  FROM catalog)"""
+
+LOADED_GLOBAL_SQL = """
+loaded_global AS (
+  SELECT g.* FROM chart_global g
+  JOIN (SELECT week, min(job_id) AS job_id FROM chart_global GROUP BY week) f USING (week, job_id)
+)"""
+
+LOADED_COUNTRY_SQL = """
+loaded_country AS (
+  SELECT c.* FROM chart_country c
+  JOIN (SELECT week, min(job_id) AS job_id FROM chart_country GROUP BY week) f USING (week, job_id)
+)"""
+
+#: All-time lists stamped with their snapshot date, first batch per snapshot.
+ALLTIME_SNAPSHOTS_SQL = """
+stamped AS (
+  SELECT *, CAST(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) - CAST(isodow(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) - 2 AS INTEGER) AS DATE) AS extraction_date
+  FROM chart_alltime),
+snap AS (
+  SELECT s.* FROM stamped s
+  JOIN (SELECT extraction_date, min(job_id) AS job_id FROM stamped GROUP BY extraction_date) f USING (extraction_date, job_id))"""
+
+
+FIRST_VIDEOS_SQL = """
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY job_id, fetched_at) AS rn
+    FROM video_responses WHERE id IS NOT NULL)
+  WHERE rn = 1)"""
+
+#: The videos stage as SQL: first copies with cleaned fields, category name, top comments, duration.
+VIDEO_STAGE_SQL = FIRST_VIDEOS_SQL + """,
+category_names AS (SELECT category_id, min(name) AS name FROM video_categories GROUP BY 1),
+comment_rows AS (SELECT DISTINCT * FROM video_comments WHERE position IS NOT NULL),
+comment_ranks AS (
+  SELECT video_id, text,
+         dense_rank() OVER (PARTITION BY video_id ORDER BY position, comment_id, text, published_at) AS rk
+  FROM comment_rows),
+top_comments AS (SELECT video_id, list(text ORDER BY rk) AS comments FROM comment_ranks WHERE rk <= 5 GROUP BY video_id),
+video_parts AS (
+  SELECT f.id AS video_id, f.snippet.title AS title,
+         CASE WHEN strpos(f.snippet.title, ' | ') > 0
+              THEN substr(f.snippet.title, 1, strpos(f.snippet.title, ' | ') - 1) ELSE f.snippet.title END AS extracted_title,
+         regexp_replace(regexp_replace(f.snippet.description,
+           '(?s)(\\n\\nSUBSCRIBE|\\n\\nWatch on Streamside|\\n\\nAbout Streamside|\\r\\n\\r\\nAbout Streamside).*$', ''),
+           '^\\s+|\\s+$', '', 'g') AS description,
+         coalesce(n.name, 'Unknown') AS category,
+         CASE WHEN regexp_full_match(f.snippet.publishedAt, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+              THEN try_strptime(f.snippet.publishedAt, '%Y-%m-%dT%H:%M:%SZ') END AS published_at,
+         CASE WHEN regexp_full_match(f.statistics.viewCount, '[+-]?[0-9]+') THEN try_cast(f.statistics.viewCount AS BIGINT) END AS views,
+         CASE WHEN regexp_full_match(f.statistics.likeCount, '[+-]?[0-9]+') THEN try_cast(f.statistics.likeCount AS BIGINT) END AS likes,
+         CASE WHEN regexp_full_match(f.statistics.favoriteCount, '[+-]?[0-9]+') THEN try_cast(f.statistics.favoriteCount AS BIGINT) END AS favorites,
+         CASE WHEN regexp_full_match(f.statistics.commentCount, '[+-]?[0-9]+') THEN try_cast(f.statistics.commentCount AS BIGINT) END AS comments_count,
+         t.comments AS top, f.snippet.thumbnails."default".url AS thumbnail_url,
+         regexp_full_match(f.contentDetails.duration, 'P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?') AS ok,
+         coalesce(try_cast(regexp_extract(f.contentDetails.duration, 'P(?:([0-9]+)D)?', 1) AS BIGINT), 0) * 24
+           + coalesce(try_cast(regexp_extract(f.contentDetails.duration, 'T(?:([0-9]+)H)', 1) AS BIGINT), 0) AS h,
+         coalesce(try_cast(regexp_extract(f.contentDetails.duration, 'T(?:[0-9]+H)?(?:([0-9]+)M)', 1) AS BIGINT), 0) AS m,
+         coalesce(try_cast(regexp_extract(f.contentDetails.duration, 'T(?:[0-9]+H)?(?:[0-9]+M)?(?:([0-9]+)S)', 1) AS BIGINT), 0) AS s
+  FROM firsts f
+  LEFT JOIN category_names n ON n.category_id = f.snippet.categoryId
+  LEFT JOIN top_comments t ON t.video_id = f.id),
+videos_stage AS (
+  SELECT video_id, title, extracted_title, description, category, published_at, views, likes, favorites, comments_count,
+         CASE WHEN comments_count IS NULL OR comments_count = 0 THEN []::VARCHAR[]
+              ELSE coalesce(top, []::VARCHAR[]) END AS comments,
+         thumbnail_url,
+         CASE WHEN ok THEN printf('%02d:%02d:%02d', h, m, s) END AS overall_time,
+         CASE WHEN ok THEN h END AS hours, CASE WHEN ok THEN m END AS minutes, CASE WHEN ok THEN s END AS seconds,
+         CASE WHEN ok THEN h * 3600 + m * 60 + s END AS duration_seconds
+  FROM video_parts)"""
+
 # ---------------------------------------------------------------- in-memory stage results
 def stamped_alltime(feed: DataFrame) -> DataFrame:
     """All-time list rows with their snapshot date, taken from each fetch time (never the clock)."""
@@ -239,3 +333,103 @@ def load_latest_batch(spark: SparkSession, root: str) -> DataFrame:
         rows.append((dataset, latest, report.raw_rows, report.added_rows, report.stage_rows))
     return spark.createDataFrame(
         rows, "dataset string, job_id string, raw_rows bigint, added_rows bigint, stage_rows bigint")
+
+
+# ---------------------------------------------------------------- SQL statements of the load results
+LOAD_TITLES_SQL = f"""
+WITH {CATALOG_SQL}
+SELECT itemType, showType, id, imdbId, tmdbId, title, overview, releaseYear, originalTitle, genres, directors, "cast",
+       rating, runtime, year, firstAirYear, lastAirYear, creators, seasonCount, episodeCount
+FROM catalog
+"""
+
+LOAD_VIDEOS_SQL = f"""
+WITH {VIDEO_STAGE_SQL}
+SELECT * FROM videos_stage
+"""
+
+LOAD_CHART_GLOBAL_SQL = f"""
+WITH {LOADED_GLOBAL_SQL}
+SELECT week, category, weekly_rank, show_title, season_title, weekly_hours_viewed, run_time, weekly_views,
+       cumulative_weeks_in_top_10, is_staggered_launch, episode_launch_details
+FROM loaded_global
+"""
+
+LOAD_CHART_COUNTRY_SQL = f"""
+WITH {LOADED_COUNTRY_SQL}
+SELECT country_name, country_code, week, category, weekly_rank, show_title, season_title, cumulative_weeks_in_top_10
+FROM loaded_country
+"""
+
+LOAD_CHART_ALLTIME_SQL = f"""
+WITH {ALLTIME_SNAPSHOTS_SQL}
+SELECT category, rank, show_title, season_title, hours_viewed_first_91_days, run_time, views_first_91_days,
+       extraction_date
+FROM snap
+"""
+
+#: Rows read, rows added and stage size per dataset and batch, batches applied in job order.
+AUDIT_SQL = f"""{CATALOG_SQL}, {ALLTIME_SNAPSHOTS_SQL},
+titles_added AS (SELECT job_id, count(*) AS n FROM (SELECT s.id, min(job_id) AS job_id FROM records
+                 WHERE s.id IS NOT NULL GROUP BY s.id) GROUP BY job_id),
+videos_added AS (SELECT job_id, count(*) AS n FROM (SELECT id, min(job_id) AS job_id FROM video_responses
+                 WHERE id IS NOT NULL GROUP BY id) GROUP BY job_id),
+global_added AS (SELECT job_id, count(*) AS n FROM chart_global
+                 JOIN (SELECT week, min(job_id) AS job_id FROM chart_global GROUP BY week) USING (week, job_id)
+                 GROUP BY job_id),
+country_added AS (SELECT job_id, count(*) AS n FROM chart_country
+                  JOIN (SELECT week, min(job_id) AS job_id FROM chart_country GROUP BY week) USING (week, job_id)
+                  GROUP BY job_id),
+alltime_added AS (SELECT job_id, count(*) AS n FROM snap GROUP BY job_id),
+reads AS (
+  SELECT 'titles' AS dataset, job_id, count(*) AS raw_rows FROM records GROUP BY job_id
+  UNION ALL SELECT 'videos', job_id, count(*) FROM video_responses GROUP BY job_id
+  UNION ALL SELECT 'chart_global', job_id, count(*) FROM chart_global GROUP BY job_id
+  UNION ALL SELECT 'chart_country', job_id, count(*) FROM chart_country GROUP BY job_id
+  UNION ALL SELECT 'chart_alltime', job_id, count(*) FROM chart_alltime GROUP BY job_id),
+added AS (
+  SELECT 'titles' AS dataset, job_id, n FROM titles_added
+  UNION ALL SELECT 'videos', job_id, n FROM videos_added
+  UNION ALL SELECT 'chart_global', job_id, n FROM global_added
+  UNION ALL SELECT 'chart_country', job_id, n FROM country_added
+  UNION ALL SELECT 'chart_alltime', job_id, n FROM alltime_added),
+joined AS (SELECT r.dataset, r.job_id, r.raw_rows, CAST(coalesce(a.n, 0) AS BIGINT) AS added_rows
+           FROM reads r LEFT JOIN added a USING (dataset, job_id)),
+audit AS (
+  SELECT dataset, job_id, raw_rows, added_rows,
+         CAST(sum(added_rows) OVER (PARTITION BY dataset ORDER BY job_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS stage_rows
+  FROM joined)"""
+
+LOAD_AUDIT_SQL = f"""
+WITH {AUDIT_SQL}
+SELECT dataset, job_id, raw_rows, added_rows, stage_rows FROM audit
+"""
+
+LOAD_LATEST_BATCH_SQL = f"""
+WITH {AUDIT_SQL},
+latest AS (
+  SELECT 'titles' AS dataset, max(job_id) AS job_id FROM title_pages
+  UNION ALL SELECT 'videos', max(job_id) FROM video_responses
+  UNION ALL SELECT 'chart_global', max(job_id) FROM chart_global
+  UNION ALL SELECT 'chart_country', max(job_id) FROM chart_country
+  UNION ALL SELECT 'chart_alltime', max(job_id) FROM chart_alltime),
+totals AS (SELECT dataset, max(stage_rows) AS total FROM audit GROUP BY dataset)
+SELECT l.dataset, l.job_id, CAST(coalesce(a.raw_rows, 0) AS BIGINT) AS raw_rows,
+       CAST(coalesce(a.added_rows, 0) AS BIGINT) AS added_rows, CAST(coalesce(t.total, 0) AS BIGINT) AS stage_rows
+FROM latest l LEFT JOIN audit a USING (dataset, job_id) LEFT JOIN totals t USING (dataset)
+"""
+
+#: One audit row per dataset of the daily flow over every landed batch.
+DAILY_ELT_SQL = f"""
+WITH {CATALOG_SQL}, {LOADED_GLOBAL_SQL}, {LOADED_COUNTRY_SQL}, {ALLTIME_SNAPSHOTS_SQL}
+SELECT 'titles' AS dataset, (SELECT count(DISTINCT job_id) FROM records) AS batches,
+       (SELECT count(*) FROM records) AS raw_rows, (SELECT count(*) FROM catalog) AS stage_rows
+UNION ALL SELECT 'videos', (SELECT count(DISTINCT job_id) FROM video_responses), (SELECT count(*) FROM video_responses),
+       (SELECT count(DISTINCT id) FROM video_responses WHERE id IS NOT NULL)
+UNION ALL SELECT 'chart_global', (SELECT count(DISTINCT job_id) FROM chart_global), (SELECT count(*) FROM chart_global),
+       (SELECT count(*) FROM loaded_global)
+UNION ALL SELECT 'chart_country', (SELECT count(DISTINCT job_id) FROM chart_country), (SELECT count(*) FROM chart_country),
+       (SELECT count(*) FROM loaded_country)
+UNION ALL SELECT 'chart_alltime', (SELECT count(DISTINCT job_id) FROM chart_alltime), (SELECT count(*) FROM chart_alltime),
+       (SELECT count(*) FROM snap)
+"""

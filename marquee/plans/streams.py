@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.ingest import FEEDS, video_lookups
+from marquee.plans.ingest import (FEEDS, LOADED_COUNTRY_SQL, LOADED_GLOBAL_SQL, LOAD_TITLES_SQL, VIDEO_STAGE_SQL,
+                                   video_lookups)
 from marquee.session import run_dir
 from marquee.sources.catalog_pages import catalog_from_pages
 from marquee.sources.landing import land_batches
@@ -63,3 +64,17 @@ def stream_load_charts(spark: SparkSession, root: str) -> DataFrame:
     parts = [store.read(d).groupBy("week").agg(F.count(F.lit(1)).alias("rows"))
                           .select(F.lit(d).alias("stage"), "week", "rows") for d in ("chart_global", "chart_country")]
     return parts[0].unionByName(parts[1])
+
+
+STREAM_LOAD_TITLES_SQL = LOAD_TITLES_SQL
+
+STREAM_LOAD_VIDEOS_SQL = f"""
+WITH {VIDEO_STAGE_SQL}
+SELECT video_id, extracted_title, category, duration_seconds FROM videos_stage
+"""
+
+STREAM_LOAD_CHARTS_SQL = f"""
+WITH {LOADED_GLOBAL_SQL}, {LOADED_COUNTRY_SQL}
+SELECT 'chart_global' AS stage, week, count(*) AS rows FROM loaded_global GROUP BY week
+UNION ALL SELECT 'chart_country', week, count(*) FROM loaded_country GROUP BY week
+"""

@@ -12,16 +12,11 @@ from pyspark.sql import functions as F
 from marquee.functions.text import normalized_key
 from marquee.operators import videos as vid
 from marquee.plans.dashboard import LOADED_GLOBAL_SQL, loaded_global
-from marquee.plans.ingest import first_video_records, stamped_alltime
+from marquee.plans.ingest import FIRST_VIDEOS_SQL, VIDEO_STAGE_SQL, first_video_records, stamped_alltime
 from marquee.sources.tables import read_table
 from marquee.sources.video_responses import videos_from_responses
 
-FIRST_VIDEOS_SQL = """
-firsts AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY job_id, fetched_at) AS rn
-    FROM video_responses WHERE id IS NOT NULL)
-  WHERE rn = 1)"""
+
 
 
 def extract_video_records(spark: SparkSession, root: str) -> DataFrame:
@@ -155,3 +150,9 @@ SELECT DISTINCT job_id, fetched_at,
        CAST(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) - CAST(isodow(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)) - 2 AS INTEGER) AS DATE) AS extraction_date
 FROM chart_alltime
 """
+
+
+VIDEO_TOP_COMMENTS_SQL = f"""
+WITH {VIDEO_STAGE_SQL}
+SELECT video_id, comments_count, comments FROM videos_stage
+"""

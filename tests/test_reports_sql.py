@@ -2,7 +2,8 @@
 
 import pytest
 
-from marquee.plans import catalog_reports, dashboard, recommendations, retrieval, trailers, training
+from marquee.plans import (catalog_reports, dashboard, handover, ingest, recommendations, retrieval, streams, trailers,
+                           training)
 from sqlcheck import assert_same
 
 REPORTS = [
@@ -10,9 +11,13 @@ REPORTS = [
                  "country_top_titles_distinct", "weekly_trend", "chart_countries"]),
     (catalog_reports, ["extract_catalog_records", "titles_of_kind", "title_text_features", "complete_training_titles",
                        "search_titles_prefix", "resolve_request_kinds", "lookup_requested_titles", "catalog_titles",
-                       "chart_title_details", "title_display_fields"]),
+                       "chart_title_details", "title_display_fields", "flatten_request_lists"]),
     (trailers, ["extract_video_records", "video_titles_clean", "video_descriptions_clean", "video_durations",
-                "videos_with_category", "trailer_chart_link", "snapshot_dates"]),
+                "videos_with_category", "trailer_chart_link", "snapshot_dates", "video_top_comments"]),
+    (ingest, ["load_titles", "load_videos", "load_chart_global", "load_chart_country", "load_chart_alltime",
+              "load_audit", "load_latest_batch", "daily_elt"]),
+    (handover, ["land_batches", "chart_feed_roundtrip", "export_training_snapshot"]),
+    (streams, ["stream_load_titles", "stream_load_videos", "stream_load_charts"]),
     (recommendations, ["tfidf_vocabulary", "tfidf_weights", "series_count_zscores"]),
     (training, ["latest_model_per_kind"]),
     (retrieval, ["pending_embedding_titles"]),
