@@ -211,39 +211,190 @@ SELECT id, (episodeCount - me) / se AS z_episodes, (seasonCount - ms) / ss AS z_
 """
 
 
-def _neighbors_sql(kind: str, score: str, order: str, hybrid: bool = False) -> str:
-    vec = "weights"
-    extra = ""
-    if hybrid:
-        extra = """,
-s AS (SELECT * FROM complete WHERE showType = 'series'),
-st AS (SELECT avg(episodeCount) AS me, coalesce(nullif(stddev_pop(episodeCount), 0), 1) AS se,
-              avg(seasonCount) AS ms, coalesce(nullif(stddev_pop(seasonCount), 0), 1) AS ss FROM s),
+#: Series count statistics and hybrid vectors, as SQL over the training features.
+HYBRID_SQL = """
+series_rows AS (SELECT * FROM complete WHERE showType = 'series'),
+series_stats AS (SELECT avg(episodeCount) AS me, coalesce(nullif(stddev_pop(episodeCount), 0), 1) AS se,
+                        avg(seasonCount) AS ms, coalesce(nullif(stddev_pop(seasonCount), 0), 1) AS ss FROM series_rows),
 hv AS (
-  SELECT id, term, weight FROM weights WHERE kind = 'series'
-  UNION ALL SELECT id, '__episodes', (episodeCount - me) / se FROM s, st
-  UNION ALL SELECT id, '__seasons', (seasonCount - ms) / ss FROM s, st)"""
-        vec = "hv"
-    return f"""
-WITH {_features_sql()}{extra},
-v AS (SELECT id, term, weight FROM {vec} {"" if hybrid else f"WHERE kind = '{kind}'"}),
-norms AS (SELECT id, sum(weight * weight) AS sq FROM v GROUP BY id),
-ids AS (SELECT c.id, coalesce(n.sq, 0) AS sq FROM complete c LEFT JOIN norms n USING (id) WHERE c.showType = '{kind}'),
-dots AS (SELECT a.id AS q, b.id AS r, sum(a.weight * b.weight) AS dot FROM v a JOIN v b ON a.term = b.term
-         WHERE a.id <> b.id GROUP BY 1, 2),
-pairs AS (SELECT a.id AS q, b.id AS r, a.sq AS qsq, b.sq AS rsq, coalesce(d.dot, 0) AS dot
-          FROM ids a JOIN ids b ON a.id <> b.id LEFT JOIN dots d ON d.q = a.id AND d.r = b.id),
-scored AS (SELECT q, r, {score} AS similarity FROM pairs)
-SELECT query_id, rank, id, similarity, 1 - similarity AS distance FROM (
-  SELECT q AS query_id, r AS id, similarity,
-         CAST(row_number() OVER (PARTITION BY q ORDER BY {order}, r) AS INTEGER) AS rank FROM scored)
-WHERE rank <= 9
-"""
+  SELECT id, term, weight FROM weights WHERE kind = 'series' AND term NOT IN ('__episodes', '__seasons')
+  UNION ALL SELECT id, '__episodes', (episodeCount - me) / se FROM series_rows, series_stats
+  UNION ALL SELECT id, '__seasons', (seasonCount - ms) / ss FROM series_rows, series_stats)"""
+
+
+def _lists_cte(name: str, kind: str, score: str, order: str, hybrid: bool = False) -> str:
+    """All-pairs neighbour lists of one kind as a CTE ``name(query_id, rank, id, similarity, distance)``."""
+    source = "hv" if hybrid else f"weights WHERE kind = '{kind}'"
+    return f"""{name}_v AS (SELECT id, term, weight FROM {source}),
+{name}_norms AS (SELECT id, sum(weight * weight) AS sq FROM {name}_v GROUP BY id),
+{name}_ids AS (SELECT c.id, coalesce(n.sq, 0) AS sq FROM complete c LEFT JOIN {name}_norms n USING (id)
+               WHERE c.showType = '{kind}'),
+{name}_dots AS (SELECT a.id AS q, b.id AS r, sum(a.weight * b.weight) AS dot FROM {name}_v a JOIN {name}_v b
+                ON a.term = b.term WHERE a.id <> b.id GROUP BY 1, 2),
+{name}_pairs AS (SELECT a.id AS q, b.id AS r, a.sq AS qsq, b.sq AS rsq, coalesce(d.dot, 0) AS dot
+                 FROM {name}_ids a JOIN {name}_ids b ON a.id <> b.id LEFT JOIN {name}_dots d ON d.q = a.id AND d.r = b.id),
+{name}_scored AS (SELECT q, r, {score} AS similarity FROM {name}_pairs),
+{name} AS (
+  SELECT query_id, rank, id, similarity, 1 - similarity AS distance FROM (
+    SELECT q AS query_id, r AS id, similarity,
+           CAST(row_number() OVER (PARTITION BY q ORDER BY {order}, r) AS INTEGER) AS rank FROM {name}_scored)
+  WHERE rank <= 9)"""
 
 
 _COSINE = "CASE WHEN qsq > 0 AND rsq > 0 THEN dot / sqrt(qsq * rsq) ELSE 0 END"
-MOVIE_NEIGHBORS_SQL = _neighbors_sql("movie", _COSINE, "round(similarity, 9) DESC")
-SERIES_NEIGHBORS_SQL = _neighbors_sql("series", _COSINE, "round(similarity, 9) DESC", hybrid=True)
-EUCLIDEAN_MOVIE_NEIGHBORS_SQL = _neighbors_sql(
-    "movie", "1 - sqrt(greatest(qsq + rsq - 2 * dot, 0))", "round(1 - similarity, 9)")
+_BY_SIMILARITY = "round(similarity, 9) DESC"
+MOVIE_LISTS_SQL = _lists_cte("movie_lists", "movie", _COSINE, _BY_SIMILARITY)
+SERIES_LISTS_SQL = _lists_cte("series_lists", "series", _COSINE, _BY_SIMILARITY, hybrid=True)
+
+MOVIE_NEIGHBORS_SQL = f"""
+WITH {_features_sql()}, {MOVIE_LISTS_SQL}
+SELECT * FROM movie_lists
+"""
+SERIES_NEIGHBORS_SQL = f"""
+WITH {_features_sql()}, {HYBRID_SQL}, {SERIES_LISTS_SQL}
+SELECT * FROM series_lists
+"""
+EUCLIDEAN_MOVIE_NEIGHBORS_SQL = f"""
+WITH {_features_sql()}, {_lists_cte("lists", "movie", "1 - sqrt(greatest(qsq + rsq - 2 * dot, 0))",
+                                    "round(1 - similarity, 9)")}
+SELECT * FROM lists
+"""
+
+HYBRID_FEATURE_VECTORS_SQL = f"""
+WITH {_features_sql()}, {HYBRID_SQL}
+SELECT id, term, weight AS value FROM hv
+"""
+
+#: The three quality metrics of both kinds' neighbour lists.
+METRICS_SQL = f"""{_features_sql()}, {HYBRID_SQL}, {MOVIE_LISTS_SQL}, {SERIES_LISTS_SQL},
+all_lists AS (SELECT 'movies' AS kind, * FROM movie_lists UNION ALL SELECT 'shows', * FROM series_lists),
+indexed AS (SELECT CASE showType WHEN 'movie' THEN 'movies' ELSE 'shows' END AS kind, id FROM complete
+            WHERE showType IN ('movie', 'series')),
+gids AS (SELECT id, coalesce(list_filter(list_transform(genres, lambda g: g.id), lambda x: x IS NOT NULL),
+                             []::VARCHAR[]) AS g FROM catalog),
+rel AS (SELECT l.kind, l.query_id, l.rank,
+               CASE WHEN len(list_intersect(coalesce(q.g, []::VARCHAR[]), coalesce(r.g, []::VARCHAR[]))) > 0
+                    THEN 1 ELSE 0 END AS rel
+        FROM all_lists l LEFT JOIN gids q ON q.id = l.query_id LEFT JOIN gids r ON r.id = l.id),
+hits AS (SELECT *, sum(rel) OVER (PARTITION BY kind, query_id ORDER BY rank ROWS UNBOUNDED PRECEDING) AS hits FROM rel),
+ap AS (SELECT kind, query_id, CASE WHEN sum(rel) > 0 THEN sum(rel * hits / rank) / sum(rel) ELSE 0 END AS ap
+       FROM hits GROUP BY 1, 2),
+map_k AS (SELECT i.kind, coalesce(avg(coalesce(ap.ap, 0)), 0) AS v FROM indexed i
+          LEFT JOIN ap ON ap.kind = i.kind AND ap.query_id = i.id GROUP BY i.kind),
+cover AS (SELECT i.kind, (SELECT count(DISTINCT l.id) FROM all_lists l WHERE l.kind = i.kind) / count(*) AS v
+          FROM indexed i GROUP BY i.kind),
+vecs AS (SELECT 'movies' AS kind, id, term, weight FROM weights WHERE kind = 'movie'
+         UNION ALL SELECT 'shows', id, term, weight FROM hv),
+unit AS (SELECT kind, id, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY kind, id)) AS u FROM vecs),
+unit_nz AS (SELECT * FROM unit WHERE u IS NOT NULL AND isfinite(u)),
+pairs AS (SELECT a.kind, a.query_id, a.id AS i, b.id AS j FROM all_lists a JOIN all_lists b
+          ON a.kind = b.kind AND a.query_id = b.query_id AND a.rank < b.rank),
+pair_dots AS (SELECT p.kind, p.query_id, p.i, p.j, sum(x.u * y.u) AS d FROM pairs p
+              JOIN unit_nz x ON x.kind = p.kind AND x.id = p.i
+              JOIN unit_nz y ON y.kind = p.kind AND y.id = p.j AND y.term = x.term GROUP BY 1, 2, 3, 4),
+per_list AS (SELECT p.kind, p.query_id, avg(coalesce(d.d, 0)) AS ils FROM pairs p
+             LEFT JOIN pair_dots d USING (kind, query_id, i, j) GROUP BY 1, 2),
+ils AS (SELECT i.kind, coalesce((SELECT avg(ils) FROM per_list p WHERE p.kind = i.kind), 0) AS v
+        FROM (SELECT DISTINCT kind FROM indexed) i)"""
+
+MAP_AT_K_SQL = f"""
+WITH {METRICS_SQL}
+SELECT kind, 10 AS k, v AS map_at_k FROM map_k
+"""
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {METRICS_SQL}
+SELECT kind, CAST(v AS DOUBLE) AS coverage FROM cover
+"""
+INTRA_LIST_SIMILARITY_SQL = f"""
+WITH {METRICS_SQL}
+SELECT kind, v AS intra_list_similarity FROM ils
+"""
+
+
+
+
+def _served_cte(kind: str) -> str:
+    """Batch serving of one kind as SQL: CTE ``served_<kind>(request_id, rank, id, title, similarity, distance)``."""
+    name = f"served_{kind}"
+    hybrid = kind == "series"
+    text = ("coalesce(array_to_string(list_transform(c.genres, lambda g: g.name), ' '), '') || ' ' || "
+            "coalesce(array_to_string(c.\"cast\", ' '), '') || ' ' || "
+            "coalesce(array_to_string(c.directors, ' '), '') || ' ' || coalesce(c.overview, '')")
+    counts_needed = "WHERE c.episodeCount IS NOT NULL AND c.seasonCount IS NOT NULL" if hybrid else ""
+    query_vector = f"SELECT request_id, term, w FROM {name}_w"
+    index_vector = f"SELECT id, term, weight FROM weights WHERE kind = '{kind}'"
+    if hybrid:
+        query_vector += f""" WHERE term NOT IN ('__episodes', '__seasons')
+  UNION ALL SELECT request_id, '__episodes', (episodeCount - me) / se FROM {name}_q, series_stats
+  UNION ALL SELECT request_id, '__seasons', (seasonCount - ms) / ss FROM {name}_q, series_stats"""
+        index_vector = "SELECT id, term, weight FROM hv"
+    return f"""{name}_req AS (
+  SELECT r.request_id, b.matched_id FROM rec_requests r
+  JOIN (SELECT lower(title) AS t, min(id) AS matched_id, arg_min(showType, id) AS kind FROM catalog
+        WHERE title IS NOT NULL GROUP BY 1) b
+    ON b.t = CASE WHEN regexp_replace(r.title, '^\\s+|\\s+$', '', 'g') <> '' THEN lower(r.title) END
+  WHERE b.kind = '{kind}'),
+{name}_q AS (SELECT q.request_id, q.matched_id, {text} AS text, c.episodeCount, c.seasonCount
+             FROM {name}_req q JOIN catalog c ON c.id = q.matched_id {counts_needed}),
+{name}_tok AS (SELECT request_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
+               FROM {name}_q),
+{name}_tf AS (SELECT request_id, term, count(*) AS tf FROM {name}_tok WHERE term NOT IN ({_stop_list_sql()})
+              GROUP BY ALL),
+{name}_w AS (SELECT t.request_id, t.term,
+                    t.tf * v.idf / sqrt(sum(t.tf * v.idf * t.tf * v.idf) OVER (PARTITION BY t.request_id)) AS w
+             FROM {name}_tf t JOIN vocab v ON v.kind = '{kind}' AND v.term = t.term),
+{name}_qv AS ({query_vector}),
+{name}_qn AS (SELECT request_id, sum(w * w) AS sq FROM {name}_qv GROUP BY 1),
+{name}_iv AS ({index_vector}),
+{name}_in AS (SELECT c.id, coalesce(n.sq, 0) AS sq FROM complete c
+              LEFT JOIN (SELECT id, sum(weight * weight) AS sq FROM {name}_iv GROUP BY id) n USING (id)
+              WHERE c.showType = '{kind}'),
+{name}_dots AS (SELECT q.request_id, i.id, sum(q.w * i.weight) AS dot FROM {name}_qv q
+                JOIN {name}_iv i ON i.term = q.term GROUP BY 1, 2),
+{name}_pairs AS (
+  SELECT q.request_id, i.id,
+         CASE WHEN coalesce(qn.sq, 0) > 0 AND i.sq > 0 THEN coalesce(d.dot, 0) / sqrt(qn.sq * i.sq) ELSE 0 END
+           AS similarity
+  FROM {name}_q q JOIN {name}_in i ON i.id <> q.matched_id
+  LEFT JOIN {name}_qn qn ON qn.request_id = q.request_id
+  LEFT JOIN {name}_dots d ON d.request_id = q.request_id AND d.id = i.id),
+{name} AS (
+  SELECT p.request_id, p.rank, p.id, c.title, p.similarity, 1 - p.similarity AS distance FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 9) DESC, id) AS INTEGER)
+              AS rank FROM {name}_pairs) p
+  JOIN catalog c ON c.id = p.id WHERE p.rank <= 9)"""
+
+
+SERVED_MOVIE_SQL = _served_cte("movie")
+SERVED_SERIES_SQL = _served_cte("series")
+
+RECOMMEND_MOVIES_SQL = f"""
+WITH {_features_sql()}, {SERVED_MOVIE_SQL}
+SELECT * FROM served_movie
+"""
+
+RECOMMEND_SERIES_SQL = f"""
+WITH {_features_sql()}, {HYBRID_SQL}, {SERVED_SERIES_SQL}
+SELECT * FROM served_series
+"""
+
 
+def _na(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL OR {expr} = '' THEN 'N/A' ELSE {expr} END"
+
+
+ENRICH_RECOMMENDATIONS_SQL = f"""
+WITH {_features_sql()}, {HYBRID_SQL}, {MOVIE_LISTS_SQL}, {SERIES_LISTS_SQL},
+meta AS (SELECT id, title, overview,
+                coalesce(array_to_string(list_transform(genres, lambda g: g.name), ', '), '') AS g,
+                coalesce(array_to_string("cast", ', '), '') AS c,
+                coalesce(array_to_string(directors, ', '), '') AS d,
+                CAST(episodeCount AS VARCHAR) AS e, CAST(seasonCount AS VARCHAR) AS s FROM catalog)
+SELECT 'movies' AS kind, l.query_id, l.rank, l.id, m.title, {_na('m.overview')} AS overview, {_na('m.g')} AS genres,
+       {_na('m.c')} AS "cast", {_na('m.d')} AS directors, 'N/A' AS episode_count, 'N/A' AS season_count
+FROM movie_lists l LEFT JOIN meta m ON m.id = l.id
+UNION ALL
+SELECT 'shows', l.query_id, l.rank, l.id, m.title, {_na('m.overview')}, {_na('m.g')}, {_na('m.c')}, 'N/A',
+       {_na('m.e')}, {_na('m.s')}
+FROM series_lists l LEFT JOIN meta m ON m.id = l.id
+"""

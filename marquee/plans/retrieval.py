@@ -139,3 +139,15 @@ def vector_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     ix = emb.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("values"))
     out = nearest_neighbors(q, ix, k, "cosine", dense=True)
     return out.select(F.col("query_key").alias("query_id"), "rank", F.col("id").alias("vec_id"), "similarity")
+
+
+VECTOR_TOP_K_SQL = """
+WITH e AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings),
+n AS (SELECT vec_id, v, coalesce(sqrt(list_sum(list_transform(v, lambda x: x * x))), 0) AS nrm FROM e),
+pairs AS (SELECT a.vec_id AS q, b.vec_id AS r,
+                 CASE WHEN a.nrm > 0 AND b.nrm > 0 THEN list_dot_product(a.v, b.v) / (a.nrm * b.nrm) ELSE 0 END AS sim
+          FROM n a JOIN n b ON a.vec_id <> b.vec_id)
+SELECT q AS query_id, rank, r AS vec_id, sim AS similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY q ORDER BY round(sim, 9) DESC, r) AS INTEGER) AS rank FROM pairs)
+WHERE rank <= 10
+"""

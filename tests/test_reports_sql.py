@@ -18,9 +18,9 @@ REPORTS = [
               "load_audit", "load_latest_batch", "daily_elt"]),
     (handover, ["land_batches", "chart_feed_roundtrip", "export_training_snapshot"]),
     (streams, ["stream_load_titles", "stream_load_videos", "stream_load_charts"]),
-    (recommendations, ["tfidf_vocabulary", "tfidf_weights", "series_count_zscores"]),
+    (recommendations, ["tfidf_vocabulary", "tfidf_weights", "series_count_zscores", "hybrid_feature_vectors"]),
     (training, ["latest_model_per_kind"]),
-    (retrieval, ["pending_embedding_titles"]),
+    (retrieval, ["pending_embedding_titles", "vector_top_k"]),
 ]
 CASES = [(m, n) for m, names in REPORTS for n in names]
 
@@ -32,6 +32,12 @@ def test_report_equals_sql(spark, request, module, name, folder):
     assert_same(getattr(module, name)(spark, root), root, getattr(module, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["movie_neighbors", "series_neighbors", "euclidean_movie_neighbors"])
-def test_neighbors_equal_all_pairs_sql(spark, odd, name):
-    assert_same(getattr(recommendations, name)(spark, odd), odd, getattr(recommendations, name.upper() + "_SQL"))
+ALL_PAIRS = [(recommendations, n) for n in ["movie_neighbors", "series_neighbors", "euclidean_movie_neighbors",
+                                            "map_at_k", "recommendation_coverage", "intra_list_similarity",
+                                            "recommend_movies", "recommend_series", "enrich_recommendations"]]
+ALL_PAIRS += [(training, n) for n in ["train_movie_model", "score_with_latest_model", "model_save_reload"]]
+
+
+@pytest.mark.parametrize("module,name", ALL_PAIRS, ids=[n for _, n in ALL_PAIRS])
+def test_searches_equal_all_pairs_sql(spark, odd, module, name):
+    assert_same(getattr(module, name)(spark, odd), odd, getattr(module, name.upper() + "_SQL"))
