@@ -15,7 +15,7 @@ from marquee import schemas
 from marquee.functions.chunking import OVERLAP, SIZE, split_text
 from marquee.functions.text import tokens
 from marquee.operators.catalog import CONTENT_TYPE
-from marquee.session import list_dirs
+from marquee.session import list_dirs, path_exists
 
 DIM = 768
 
@@ -96,9 +96,13 @@ class VectorStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def _numbers(self) -> list[int]:
         return sorted(int(n.split("-")[1]) for n in list_dirs(self.spark, self.root) if n.startswith("version-"))
 
+    def versions(self) -> list[int]:
+        """Complete versions only: a write cut short by a lost job leaves no success marker."""
+        return [v for v in self._numbers() if path_exists(self.spark, f"{self.path(v)}/_SUCCESS")]
+
     def path(self, version: int) -> str:
         return f"{self.root}/version-{version:06d}"
 
@@ -117,6 +121,7 @@ class VectorStore:
         kept = current.join(replaced, current["metadata.content_id"] == replaced["content_id"], how="left_anti")
         fresh = records.dropDuplicates(["id"])
         new = kept.join(fresh.select("id"), on="id", how="left_anti").unionByName(fresh)
-        version = (self.versions() or [0])[-1] + 1
+        # Numbered past every folder, complete or not, so a retry never collides with a broken write.
+        version = (self._numbers() or [0])[-1] + 1
         new.write.mode("errorifexists").parquet(self.path(version))
         return version

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.plans import (catalog_reports, dashboard, handover, ingest, recommendations, retrieval, streams, trailers,
+from marquee.plans import (catalog_reports, dashboard, feedback, handover, ingest, recommendations, retrieval, streams, trailers,
                            training)
 from sqlcheck import assert_same
 
@@ -36,6 +36,7 @@ ALL_PAIRS = [(recommendations, n) for n in ["movie_neighbors", "series_neighbors
                                             "map_at_k", "recommendation_coverage", "intra_list_similarity",
                                             "recommend_movies", "recommend_series", "enrich_recommendations"]]
 ALL_PAIRS += [(training, n) for n in ["train_movie_model", "score_with_latest_model", "model_save_reload"]]
+ALL_PAIRS += [(feedback, "refine_with_feedback")]
 
 
 @pytest.mark.parametrize("module,name", ALL_PAIRS, ids=[n for _, n in ALL_PAIRS])
