@@ -64,7 +64,8 @@ def _hash_vectors(dim: int):
 
 class HashingEncoder:
     """Offline feature-hashing encoder: token hashes (computed in the JVM) folded into ``dim`` signed
-    buckets and scaled to unit length. Any object with ``encode(df, text_col) -> Column`` can replace it."""
+    buckets and scaled to unit length. Any object with ``encode(text: Column) -> Column`` returning an
+    array of floats can replace it."""
 
     def __init__(self, dim: int = DIM):
         self.dim = dim
