@@ -157,6 +157,7 @@ def nearest_neighbors(queries: DataFrame, index: DataFrame, k: int = 10, metric:
     """
     check_metric(metric)
     # Both inputs are read three times (two counts and the search): keep them after the first.
+    # A lost executor's cached blocks are recomputed from their lineage.
     queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
     index = index.persist(StorageLevel.MEMORY_AND_DISK)
     n_queries = queries.count()
