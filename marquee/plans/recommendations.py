@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +108,9 @@ def _metric_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     parts = []
     for kind in cat.KINDS:
         model = rec.fit_model(complete, kind)
-        lists = rec.neighbor_lists(model, K).checkpoint()
+        # One materialised neighbour table per kind, in the shared folder, read by the metric;
+        # persisting first lets the checkpoint write what the search computed once.
+        lists = rec.neighbor_lists(model, K).persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         parts.append(metrics_of(model, lists, titles)[name].select(F.lit(rec.REGISTRY_KIND[kind]).alias("kind"), "v"))
     return reduce(DataFrame.unionByName, parts)
 
