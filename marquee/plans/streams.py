@@ -21,7 +21,10 @@ from marquee.streaming.loads import stream_load
 
 
 def _split_job(feed: DataFrame) -> str | None:
-    """The median batch id: batches up to it land in the first wave."""
+    """The median batch id: batches up to it land in the first wave.
+
+    One id per landed batch comes to the driver: daily batches keep that list short.
+    """
     jobs = [r[0] for r in feed.select("job_id").distinct().orderBy("job_id").collect()]
     return jobs[(len(jobs) - 1) // 2] if jobs else None
 

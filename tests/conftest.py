@@ -7,11 +7,11 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 os.environ["PYTHONPATH"] = os.pathsep.join(
     p for p in [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")] if p)
 
-from marquee.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from marquee.session import build_session
     session = build_session(master="local[*]", shuffle_partitions=8)
     yield session
 
