@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from marquee.operators import registry as reg
 from marquee.operators import retrieval as rt
 from marquee.plans import handover, ingest, retrieval, streams, training
+from marquee.sources.stage import StageStore
+from marquee.streaming.loads import stream_load
 
 
 def same_rows(a, b):
@@ -37,6 +39,20 @@ def test_streamed_charts_equal_batch_load(spark, sf001):
     batch_global = ingest.stage_chart(ingest.read_table(spark, sf001, "chart_global"), ingest.schemas.CHART_GLOBAL_STAGE)
     assert same_rows(streamed.read("chart_global"), batch_global)
     assert same_rows(streamed.read("titles"), ingest.catalog(spark, sf001))
+    # A restart with nothing new landed processes nothing and leaves the stage as it is.
+    work = streamed.root.rsplit("/", 1)[0]
+    stream_load(spark, f"{work}/landing", "chart_global", streamed, f"{work}/checkpoints/chart_global")
+    assert same_rows(streamed.read("chart_global"), batch_global)
+
+
+def test_replayed_micro_batch_adds_nothing(spark, sf001, tmp_path):
+    store = StageStore(spark, str(tmp_path))
+    store.ensure("chart_country")
+    batch = ingest.read_table(spark, sf001, "chart_country")
+    for _ in range(2):
+        store.append("chart_country", ingest.rows_to_add("chart_country", batch, store.read("chart_country")))
+    loaded = ingest.stage_chart(batch, ingest.schemas.CHART_COUNTRY_STAGE)
+    assert same_rows(store.read("chart_country"), loaded)
 
 
 def test_second_embedding_run_processes_nothing(spark, odd, tmp_path):
