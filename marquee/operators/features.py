@@ -34,13 +34,15 @@ def fit_tfidf(docs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS,
 
     ``counts`` may pass in the documents' term counts when they are already computed.
     """
-    n_docs = docs.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    # Documents per kind: one number per kind (movie, series) comes to the driver and returns as
+    # a literal map, so no join is needed to attach it.
+    sizes = {r["kind"]: r["n"] for r in docs.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_docs = F.create_map(*[F.lit(x) for kv in sizes.items() for x in kv]) if sizes else None
     counts = counts if counts is not None else term_counts(docs, stop_words)
     dfs = counts.groupBy("kind", "term").agg(F.count(F.lit(1)).alias("df"))
-    # One row per kind (movie, series): a fixed, tiny table.
-    vocab = dfs.join(F.broadcast(n_docs), on="kind")
-    idf = F.log((F.lit(1.0) + F.col("n")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    return vocab.select("kind", "term", F.col("df").cast("bigint"), idf.alias("idf"))
+    n = n_docs[F.col("kind")] if n_docs is not None else F.lit(0)
+    idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    return dfs.select("kind", "term", F.col("df").cast("bigint"), idf.alias("idf"))
 
 
 def apply_tfidf(docs: DataFrame, vocab: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS,
