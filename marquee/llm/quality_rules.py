@@ -44,9 +44,10 @@ def learn_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> lis
               .orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(sample))
     known = with_text_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     values = measures()
-    rows = known.where(~base_failed()).select("_quality", "doc_id", *(v.alias(k) for k, v in values.items())).collect()
-    rows.sort(key=lambda r: (hash(r.doc_id * 2654435761 % 2**32), tuple(r)[2:]))
-    return learn([({name: r[name] for name in values}, r["_quality"] == 0) for r in rows])
+    # The base checks are applied to the collected rows: as a filter they would run before the join, on all texts.
+    rows = known.select(F.xxhash64("doc_id").alias("_order"), "_quality", base_failed().alias("_failed"),
+                        *(v.alias(k) for k, v in values.items())).collect()
+    return learn([({name: r[name] for name in values}, r["_quality"] == 0) for r in sorted(rows) if not r["_failed"]])
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
