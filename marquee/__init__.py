@@ -2,7 +2,7 @@
 
 The package loads landed catalog, chart and trailer feeds into typed stage tables, answers
 dashboard questions over the weekly charts, builds content-based recommendations from TF-IDF
-vectors with exact or approximate nearest-neighbour search, scores and registers training runs,
+vectors with exact nearest-neighbour search, scores and registers training runs,
 and prepares overview text for similarity search (chunking, embedding, versioned vector store).
 
 Layout:

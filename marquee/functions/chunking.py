@@ -1,84 +1,32 @@
 """Overlapping character chunking of text for similarity search.
 
-The text is split at the coarsest separator it contains (blank line, line break, space, then
-between characters), each separator kept at the start of the piece that follows it. Pieces are
-packed greedily into chunks of at most ``size`` characters; when a chunk is full, whole pieces
-totalling at most ``overlap`` characters are carried into the next one. A piece that alone reaches
-``size`` is split again with the finer separators. Chunks are stripped of white space and empty
-ones dropped, so every chunk is a substring of the text and together they cover every non-space
-character, in text order. Sizes count Unicode code points.
+A chunk ends at the last blank line in its second half, else at the last line break there, else at
+the last space, and else after ``size`` characters. The next chunk starts at the first white space
+among the ``overlap`` characters before that end, or at the end itself. Chunks are stripped of white
+space, so every chunk is a substring of the text and together they cover every other character, in
+text order. Sizes count Unicode code points.
 """
 
 from __future__ import annotations
 
-SEPARATORS = ("\n\n", "\n", " ", "")
+import re
+
+BREAKS = ("\n\n", "\n", " ")
 SIZE = 350
 OVERLAP = 75
+WHITE = re.compile(r"\s")
 
 
-def _pieces(text: str, sep: str) -> list[str]:
-    if sep == "":
-        return list(text)
-    parts = text.split(sep)
-    pieces = [parts[0]] + [sep + p for p in parts[1:]]
-    return [p for p in pieces if p]
-
-
-def _pack(pieces: list[str], size: int, overlap: int) -> list[str]:
-    chunks: list[str] = []
-    window: list[str] = []
-    total = 0
-    for piece in pieces:
-        n = len(piece)
-        if window and total + n > size:
-            chunk = "".join(window).strip()
-            if chunk:
-                chunks.append(chunk)
-            while window and (total > overlap or total + n > size):
-                total -= len(window[0])
-                window.pop(0)
-        window.append(piece)
-        total += n
-    chunk = "".join(window).strip()
-    if chunk:
-        chunks.append(chunk)
-    return chunks
-
-
-def _split(text: str, separators: tuple[str, ...], size: int, overlap: int) -> list[str]:
-    sep, finer = "", ()
-    for i, s in enumerate(separators):
-        if s == "" or s in text:
-            sep, finer = s, separators[i + 1:]
-            break
-    out: list[str] = []
-    small: list[str] = []
-    for piece in _pieces(text, sep):
-        if len(piece) < size:
-            small.append(piece)
-            continue
-        if small:
-            out.extend(_pack(small, size, overlap))
-            small = []
-        if finer:
-            out.extend(_split(piece, finer, size, overlap))
-        else:
-            stripped = piece.strip()
-            if stripped:
-                out.append(stripped)
-    if small:
-        out.extend(_pack(small, size, overlap))
-    return out
-
-
-def split_text(text: str | None, size: int = SIZE, overlap: int = OVERLAP,
-               separators: tuple[str, ...] = SEPARATORS) -> list[str]:
+def split_text(text: str | None, size: int = SIZE, overlap: int = OVERLAP) -> list[str]:
     """Chunks of one text; no-break spaces count as spaces. Null or blank text gives none."""
-    if text is None:
-        return []
-    text = text.replace("\u00a0", " ").strip()
-    if not text:
-        return []
-    if len(text) <= size:
-        return [text]
-    return _split(text, separators, size, overlap)
+    text = (text or "").replace("\u00a0", " ").strip()
+    chunks, start = [], 0
+    while len(text) - start > size:
+        end = max(text.rfind(BREAKS[0], start + size // 2, start + size), 0)
+        for mark in BREAKS[1:]:
+            end = end or max(text.rfind(mark, start + size // 2, start + size + 1), 0)
+        end = end or start + size
+        chunks.append(text[start:end].strip())
+        shared = WHITE.search(text, max(end - overlap, start + 1), end)
+        start = shared.start() if shared else end
+    return [chunk for chunk in [*chunks, text[start:].strip()] if chunk]

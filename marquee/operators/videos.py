@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions.dates import duration_parts
 from marquee.functions.text import clean_description, extracted_title
-from marquee.operators.joins import broadcast_if_small
 from marquee.operators.loads import new_keys
 
 RECORD_COLUMNS = [f.name for f in schemas.VIDEO_RECORD.fields]
@@ -37,10 +36,10 @@ def with_duration(videos: DataFrame) -> DataFrame:
 def with_category_name(videos: DataFrame, categories: DataFrame) -> DataFrame:
     """Category name by exact id; 'Unknown' when the id is null or not in the lookup.
 
-    The lookup is reduced to one name per id (the smallest) and broadcast after a size check.
+    The lookup is reduced to one name per id (the smallest) so no video is repeated; its measured size decides the join.
     """
     names = categories.groupBy("category_id").agg(F.min("name").alias("category"))
-    out = videos.join(broadcast_if_small(names), on="category_id", how="left")
+    out = videos.join(names, on="category_id", how="left")
     return out.withColumn("category", F.coalesce(F.col("category"), F.lit("Unknown")))
 
 

@@ -117,10 +117,10 @@ def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 WEEKLY_TREND_SQL = f"""
 WITH {LOADED_GLOBAL_SQL}, {LOADED_COUNTRY_SQL},
-local AS (SELECT country_name, show_title, count(*) AS join_repeats FROM loaded_country GROUP BY 1, 2),
+local AS (SELECT country_name, show_title, count(*) AS country_rows FROM loaded_country GROUP BY 1, 2),
 weekly AS (SELECT show_title, week, sum(weekly_hours_viewed) AS weekly_hours_viewed FROM loaded_global GROUP BY 1, 2)
 SELECT l.country_name, l.show_title, w.week, CAST(w.weekly_hours_viewed AS BIGINT) AS weekly_hours_viewed,
-       l.join_repeats
+       l.country_rows
 FROM local l JOIN weekly w USING (show_title)
 """
 

@@ -14,7 +14,7 @@ from marquee.session import run_dir
 from marquee.sources import feeds
 from marquee.sources.tables import read_table
 
-AS_OF = dt.datetime(2027, 1, 1, 6, 0, 0)
+AS_OF = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 SNAPSHOT_COLUMNS = ["id", "showType", "title", "overview", "releaseYear", "genres", "directors", "cast", "rating",
                     "runtime", "seasonCount", "episodeCount"]

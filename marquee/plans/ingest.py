@@ -250,11 +250,13 @@ def _added_by_batch(dataset: str, raw: DataFrame) -> DataFrame:
 
 def load_audit_of(dataset: str, feed: DataFrame) -> DataFrame:
     raw = batch_records(dataset, feed)
-    read = raw.groupBy("job_id").agg(F.count(F.lit(1)).alias("raw_rows"))
+    # A crawl of nothing but error pages was read too, though it holds no rows.
+    read = feed.select("job_id").distinct().join(raw.groupBy("job_id").agg(F.count(F.lit(1)).alias("raw_rows")),
+                                                 on="job_id", how="left")
     added = _added_by_batch(dataset, raw)
     w = Window.partitionBy("dataset").orderBy("job_id").rowsBetween(Window.unboundedPreceding, 0)
     out = (read.join(added, on="job_id", how="left")
-               .select(F.lit(dataset).alias("dataset"), "job_id", "raw_rows",
+               .select(F.lit(dataset).alias("dataset"), "job_id", F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
                        F.coalesce("added_rows", F.lit(0)).cast("bigint").alias("added_rows")))
     return out.withColumn("stage_rows", F.sum("added_rows").over(w).cast("bigint"))
 
@@ -305,7 +307,7 @@ def daily_elt(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for dataset in DATASETS:
         landed = read_landed(spark, landing, dataset, LANDED_SCHEMA[dataset])
-        batches = landed.select("job_id").distinct().count()
+        batches = read_table(spark, root, FEEDS[dataset]).select("job_id").distinct().count()
         store.ensure(dataset)
         raw = store.replace_raw(dataset, landed if dataset != "chart_alltime" else stamped_alltime(landed))
         raw_rows = raw.count()
@@ -382,7 +384,8 @@ country_added AS (SELECT job_id, count(*) AS n FROM chart_country
                   GROUP BY job_id),
 alltime_added AS (SELECT job_id, count(*) AS n FROM snap GROUP BY job_id),
 reads AS (
-  SELECT 'titles' AS dataset, job_id, count(*) AS raw_rows FROM records GROUP BY job_id
+  SELECT 'titles' AS dataset, p.job_id, count(r.job_id) AS raw_rows FROM (SELECT DISTINCT job_id FROM title_pages) p
+  LEFT JOIN records r USING (job_id) GROUP BY p.job_id
   UNION ALL SELECT 'videos', job_id, count(*) FROM video_responses GROUP BY job_id
   UNION ALL SELECT 'chart_global', job_id, count(*) FROM chart_global GROUP BY job_id
   UNION ALL SELECT 'chart_country', job_id, count(*) FROM chart_country GROUP BY job_id
@@ -422,7 +425,7 @@ FROM latest l LEFT JOIN audit a USING (dataset, job_id) LEFT JOIN totals t USING
 #: One audit row per dataset of the daily flow over every landed batch.
 DAILY_ELT_SQL = f"""
 WITH {CATALOG_SQL}, {LOADED_GLOBAL_SQL}, {LOADED_COUNTRY_SQL}, {ALLTIME_SNAPSHOTS_SQL}
-SELECT 'titles' AS dataset, (SELECT count(DISTINCT job_id) FROM records) AS batches,
+SELECT 'titles' AS dataset, (SELECT count(DISTINCT job_id) FROM title_pages) AS batches,
        (SELECT count(*) FROM records) AS raw_rows, (SELECT count(*) FROM catalog) AS stage_rows
 UNION ALL SELECT 'videos', (SELECT count(DISTINCT job_id) FROM video_responses), (SELECT count(*) FROM video_responses),
        (SELECT count(DISTINCT id) FROM video_responses WHERE id IS NOT NULL)

@@ -132,12 +132,15 @@ def intra_list_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- serving
-def request_queries(requests: DataFrame, titles: DataFrame, kind: str) -> DataFrame:
-    """Requests resolved to a catalog title of ``kind``, with the matched title's serving text."""
+def request_queries(requests: DataFrame, titles: DataFrame, kind: str, text_only: bool = False) -> DataFrame:
+    """Requests resolved to a catalog title of ``kind``, with the matched title's serving text.
+
+    Series without both counts are left out, unless the search is by text only.
+    """
     resolved = cat.resolve_request_kinds(requests, titles).filter((F.col("status") == "ok") & (F.col("kind") == kind))
     texts = cat.serving_text(titles).select(F.col("id").alias("matched_id"), "text", "episodeCount", "seasonCount")
     q = resolved.join(texts, on="matched_id", how="inner")
-    if kind == "series":
+    if kind == "series" and not text_only:
         q = q.filter(F.col("episodeCount").isNotNull() & F.col("seasonCount").isNotNull())
     return q.select(F.col("request_id").alias("query_key"), F.col("matched_id").alias("exclude_id"),
                     "text", "episodeCount", "seasonCount")
@@ -337,8 +340,9 @@ def _served_cte(kind: str) -> str:
         WHERE title IS NOT NULL GROUP BY 1) b
     ON b.t = CASE WHEN regexp_replace(r.title, '^\\s+|\\s+$', '', 'g') <> '' THEN lower(r.title) END
   WHERE b.kind = '{kind}'),
-{name}_q AS (SELECT q.request_id, q.matched_id, {text} AS text, c.episodeCount, c.seasonCount
-             FROM {name}_req q JOIN catalog c ON c.id = q.matched_id {counts_needed}),
+{name}_asked AS (SELECT q.request_id, q.matched_id, {text} AS text, c.episodeCount, c.seasonCount
+                 FROM {name}_req q JOIN catalog c ON c.id = q.matched_id),
+{name}_q AS (SELECT * FROM {name}_asked c {counts_needed}),
 {name}_tok AS (SELECT request_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
                FROM {name}_q),
 {name}_tf AS (SELECT request_id, term, count(*) AS tf FROM {name}_tok WHERE term NOT IN ({_stop_list_sql()})

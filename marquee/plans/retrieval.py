@@ -22,7 +22,7 @@ from marquee.session import run_dir
 from marquee.sources.catalog_pages import catalog_from_pages
 from marquee.sources.tables import read_table
 
-RUN_TIME = dt.datetime(2027, 1, 2, 1, 15, 0)
+RUN_TIME = dt.datetime(2027, 1, 2, 1, 15, 0, tzinfo=dt.timezone.utc)
 
 
 def _content_type() -> F.Column:

@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.sources.landing import MICROSECONDS
+
+#: Stands for null, so that an empty text stays an empty text.
+NULL = "\\N"
+#: Text keeps its white space, quotes are doubled, and lines may break inside quotes.
+EXACT = {"header": True, "escape": '"', "nullValue": NULL,
+         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 def write_tsv(df: DataFrame, path: str) -> None:
-    """Tab-separated text with a header row; nulls become empty fields."""
-    df.write.mode("errorifexists").option("sep", "\t").option("header", True).option("nullValue", "") \
-      .option("escape", '"').csv(path)
+    """Tab-separated text with a header row; null is written as ``\\N``."""
+    df.write.mode("errorifexists").options(sep="\t", **EXACT).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a tab-separated feed by column position under ``schema``; header names are ignored."""
-    return (spark.read.schema(schema).option("sep", "\t").option("header", True).option("enforceSchema", True)
-                 .option("nullValue", "").option("escape", '"').option("multiLine", True)
-                 .option("mode", "FAILFAST").csv(path))
+    return spark.read.schema(schema).options(
+        sep="\t", enforceSchema=True, multiLine=True, mode="FAILFAST", **EXACT).csv(path)
 
 
 def _is_nested(t: T.DataType) -> bool:
@@ -28,15 +33,14 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
     """CSV with a header; nested columns travel as JSON text, quotes are doubled (RFC 4180)."""
     cols = [F.to_json(F.col(f.name)).alias(f.name) if _is_nested(f.dataType) else F.col(f.name)
             for f in df.schema.fields]
-    (df.select(*cols).write.mode("errorifexists").option("header", True).option("escape", '"')
-       .option("nullValue", "").csv(path))
+    df.select(*cols).write.mode("errorifexists").options(timestampFormat=MICROSECONDS, **EXACT).csv(path)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV snapshot back under its explicit schema, decoding the JSON list columns."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType() if _is_nested(f.dataType) else f.dataType, True)
                                 for f in schema.fields])
-    raw = (spark.read.schema(text_schema).option("header", True).option("escape", '"').option("multiLine", True)
-                .option("nullValue", "").option("mode", "FAILFAST").csv(path))
+    raw = spark.read.schema(text_schema).options(
+        multiLine=True, mode="FAILFAST", timestampFormat=MICROSECONDS, **EXACT).csv(path)
     return raw.select(*[F.from_json(F.col(f.name), f.dataType).alias(f.name) if _is_nested(f.dataType)
                         else F.col(f.name) for f in schema.fields])

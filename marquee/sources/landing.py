@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Timestamps as text without loss.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def land_batches(df: DataFrame, root: str, dataset: str) -> str:
     """Write every row as one JSON object per line under ``<root>/<dataset>/job_id=<job>/``.
 
-    Appending keeps earlier landings; each job's folder is written by a single job, so a reader
-    never sees half of a batch.
+    Each job's folder is replaced as a whole and appears only once it is complete, so landing a job
+    again changes nothing and a reader never sees half of a batch. Other jobs' folders stay.
     """
     path = f"{root.rstrip('/')}/{dataset}"
-    # Range-partition on (job id, row hash): each task writes a contiguous run of jobs, so a job
-    # lands in few files, and a job holding a third of all rows still spreads over many tasks.
-    spread = df.repartitionByRange(df.sparkSession.sparkContext.defaultParallelism, F.col("job_id"),
-                                   F.xxhash64(*[F.col(c) for c in df.columns]))
-    spread.write.mode("append").partitionBy("job_id").json(path)
+    # Rebalancing by job id sizes files by their data and splits a job that is too large for one task.
+    (df.hint("rebalance", F.col("job_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .option("timestampFormat", MICROSECONDS).partitionBy("job_id").json(path))
     return path
 
 

@@ -56,11 +56,8 @@ class StageStore:
         schema, part = STAGE_TABLES[name]
         rows = rows.select(*[f.name for f in schema.fields])
         if part:
-            # Range-partition on (period, row hash): a period lands in few files, and a period
-            # holding a third of all rows still spreads over many tasks.
-            rows = rows.repartitionByRange(self.spark.sparkContext.defaultParallelism, F.col(part),
-                                           F.xxhash64(*[F.col(c) for c in rows.columns]))
-            rows.write.mode("append").partitionBy(part).parquet(self.path(name))
+            # Rebalancing by period sizes files by their data and splits a period too large for one task.
+            rows.hint("rebalance", F.col(part)).write.mode("append").partitionBy(part).parquet(self.path(name))
         else:
             rows.write.mode("append").parquet(self.path(name))
 

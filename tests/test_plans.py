@@ -40,20 +40,3 @@ def test_neighbour_search_forms_no_pairs(spark, odd):
 def test_period_table_is_broadcast_once_measured(spark, sf001):
     df = dashboard.latest_chart_row(spark, sf001).select(F.count(F.lit(1)))
     assert "BroadcastHashJoin" in executed_plan(df)
-
-
-def test_lookup_is_broadcast_only_under_its_row_limit(spark):
-    from marquee.operators.joins import broadcast_if_small
-    small = spark.range(10)
-    big = spark.range(50)
-    left = spark.range(100).withColumnRenamed("id", "k")
-    with_small = left.join(broadcast_if_small(small, max_rows=20), left["k"] == small["id"])
-    with_big = left.join(broadcast_if_small(big, max_rows=20), left["k"] == big["id"])
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in with_small._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in with_big._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
