@@ -31,6 +31,8 @@ CLASSES = 24
 #: Documents the network starts from, and the words a task counts before it hands them on.
 FIRST_DOCUMENTS, FIRST_CHARS, COUNTED_WORDS = 1500, 20_000, 400_000
 FIRST_RATE, RATE = 0.01, 0.004
+#: Bytes of text scored side by side: the more, the fewer steps go to a few long documents alone.
+SCORED_BYTES = 10_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -78,9 +80,19 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
-    """The commonest words of a table of counts; ties go to the smaller word."""
+    """The commonest words of a table of counts, KNOWN_WORDS at most; words of equal count enter together."""
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    top = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    # Counts to three digits: a few thousand steps, however large the corpus.
+    digits = F.pow(F.lit(10.0), F.greatest(F.floor(F.log10("n")) - 2, F.lit(0)))
+    steps = counts.groupBy((F.floor(F.col("n") / digits) * digits).cast("long").alias("least")).count().collect()
+    least, words = None, 0
+    for step in sorted(steps, reverse=True):
+        words += step["count"]
+        if words > KNOWN_WORDS + 1:
+            break
+        least = step.least
+    common = counts.where((F.col("word") != F.lit(END)) & (F.col("n") >= F.lit(least).cast("long")))
+    top = common.toPandas().sort_values(["n", "word"], ascending=[False, True])
     return Vocabulary({bytes(w): i for i, w in enumerate(top.word)}, top.n.to_numpy(np.int64), total.tokens or 0,
                       total.distinct)
 
@@ -152,7 +164,7 @@ def _score_tasks(docs: DataFrame, model: Broadcast, id_column: str, text_column:
         common = int(vocabulary.counts[:rare].sum()) + rare + (ends + 1 if ends else 0)
         tail = np.log10(max(vocabulary.tokens + vocabulary.distinct + 1 - common, 1))
         key = TaskContext.get().partitionId() << 33
-        for part in parts_of(batches):
+        for part in parts_of(batches, size=SCORED_BYTES):
             coded = [_numbered(vocabulary, t) for t in byte_list(part.column(1))]
             found = network.score([_symbols(vocabulary, ids) for _, ids in coded], vocabulary.end) / np.log(10)
             rows = []

@@ -43,9 +43,14 @@ class RecurrentModel:
             if fresh is not None:
                 state = state * fresh[t][:, None]
             carried = state @ recurrent
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (own[:, :2 * HIDDEN] + carried[:, :2 * HIDDEN]))
+            # Gates are logistic curves of twice their signal.
+            gates = np.tanh(own[:, :2 * HIDDEN] + carried[:, :2 * HIDDEN])
+            gates += 1
+            gates *= 0.5
             reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(own[:, 2 * HIDDEN:] + reset * carried[:, 2 * HIDDEN:])
+            new = reset * carried[:, 2 * HIDDEN:]
+            new += own[:, 2 * HIDDEN:]
+            np.tanh(new, out=new)
             if fresh is not None:
                 trace.append((state, carried[:, 2 * HIDDEN:], reset, keep, new))
             state = new + keep * (state - new)
@@ -54,8 +59,9 @@ class RecurrentModel:
 
     def _log_softmax(self, states: np.ndarray, layer: np.ndarray) -> np.ndarray:
         signal = states @ layer[:-1] + layer[-1]
-        signal -= signal.max(1, keepdims=True)
-        return signal - np.log(np.exp(signal).sum(1, keepdims=True))
+        np.minimum(signal, 80, out=signal)  # keeps the exponential finite
+        signal -= np.log(np.exp(signal) @ np.ones((signal.shape[1], 1), np.float32))
+        return signal
 
     def log_likelihood(self, states: np.ndarray, symbols: np.ndarray, slopes: list | None = None):
         """Natural log-probability of each symbol in its state; adds output slopes to ``slopes`` if given.
@@ -112,8 +118,8 @@ class RecurrentModel:
                 held, carried, reset, keep, new = trace[t]
                 total = back[t] + onward
                 candidate = total * (1 - keep) * (1 - new * new)
-                into[t, :, :HIDDEN] = candidate * carried * reset * (1 - reset)
-                into[t, :, HIDDEN:2 * HIDDEN] = total * (held - new) * keep * (1 - keep)
+                into[t, :, :HIDDEN] = 2 * candidate * carried * reset * (1 - reset)
+                into[t, :, HIDDEN:2 * HIDDEN] = 2 * total * (held - new) * keep * (1 - keep)
                 into[t, :, 2 * HIDDEN:] = candidate * reset
                 slopes[1] += held.T @ into[t]
                 onward = (total * keep + into[t] @ self.weights[1].T) * (inputs[t] != end)[:, None]

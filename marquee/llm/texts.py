@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 PART_BYTES = 2_000_000
 
 
-def parts_of(batches: Iterable[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows whose texts (column number ``text``) hold about PART_BYTES."""
+def parts_of(batches: Iterable[pa.RecordBatch], text: int = 1, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows whose texts (column number ``text``) hold about ``size`` bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
-        cuts = np.flatnonzero(np.diff(sizes // PART_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(sizes // size)) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             yield batch.slice(start, end - start)
 
