@@ -44,11 +44,12 @@ def passage_key(text: Column) -> Column:
 def quotation_links(messages: DataFrame) -> DataFrame:
     """Quoted passages and their sources: (conv_id, turn, place, level, source_turn).
 
-    ``messages`` has one row per conv_id and turn. A passage's source is the first message of the
-    conversation that wrote it as its own words, whole or as one of its paragraphs or lines, if that
-    message came earlier; else null. Passages without letters or digits are no quotations.
+    ``messages`` has one row per conv_id and turn, with its passages in ``parts``. A passage's source is
+    the first message of the conversation that wrote it as its own words, whole or as one of its
+    paragraphs or lines, if that message came earlier; else null. Passages without letters or digits
+    are no quotations.
     """
-    parts = messages.select("conv_id", "turn", F.posexplode(passages(F.col("text"))).alias("place", "part"))
+    parts = messages.select("conv_id", "turn", F.posexplode("parts").alias("place", "part"))
     own = parts.where("part.level = 0").select("conv_id", "turn", F.explode(F.array_distinct(F.concat(
         F.array("part.text"), F.split("part.text", "\n\\s*\n"), F.split("part.text", "\n")))).alias("text"))
     sources = (own.select("conv_id", passage_key(F.col("text")).alias("key"), "turn").where("key is not null")
@@ -59,15 +60,18 @@ def quotation_links(messages: DataFrame) -> DataFrame:
         "conv_id", "turn", "place", "level", F.when(F.col("source_turn") < F.col("turn"), F.col("source_turn")).alias("source_turn"))
 
 
-def _thread_roots(replies: DataFrame) -> DataFrame:
-    """Follow reply_to to its end for all messages at once, doubling the distance in every round."""
+def with_threads(replies: DataFrame) -> DataFrame:
+    """Add to every message the turn that opened its thread, and its distance (thread, depth).
+
+    Follows reply_to to its end for all messages at once, doubling the distance in every round.
+    """
     scratch = Scratch("threads")
-    state = scratch.keep(replies.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"),
+    state = scratch.keep(replies.select("*", F.coalesce("reply_to", "turn").alias("thread"),
                                         F.col("reply_to").isNotNull().cast("int").alias("depth")))
     while True:
         above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_next"), F.col("depth").alias("_more"))
         after = scratch.keep(state.join(above, ["conv_id", "thread"]).select(
-            "conv_id", "turn", F.col("_next").alias("thread"), (F.col("depth") + F.col("_more")).alias("depth"),
+            *replies.columns, F.col("_next").alias("thread"), (F.col("depth") + F.col("_more")).alias("depth"),
             (F.col("_more") > 0).alias("_moved")))
         moved = not after.where("_moved").isEmpty()
         scratch.drop(state)
@@ -85,20 +89,16 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     stays; rows without conv_id or turn are left out; a null text counts as empty. Other columns are
     not read.
     """
-    single = (messages.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn")
-              .agg(F.min(F.struct("role", F.coalesce("text", F.lit("")).alias("text"))).alias("message"))
-              .select("conv_id", "turn", "message.role", "message.text"))
-    scratch = Scratch("messages")
-    single = scratch.keep(single)
-    links = quotation_links(single)
-    replies = links.groupBy("conv_id", "turn").agg(
+    single = Scratch("messages").keep(
+        messages.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn")
+        .agg(F.min(F.struct("role", F.coalesce("text", F.lit("")).alias("text"))).alias("message"))
+        .select("conv_id", "turn", "message.role", passages(F.col("message.text")).alias("parts")))
+    replies = quotation_links(single).groupBy("conv_id", "turn").agg(
         F.min(F.when(F.col("source_turn").isNotNull(), F.struct("level", "place", "source_turn")))["source_turn"].alias("reply_to"),
         F.count("*").alias("n_quotes"))
-    linked = scratch.keep(single.select("conv_id", "turn").join(replies, ["conv_id", "turn"], "left"))
-    own = F.array_join(F.transform(F.filter(passages(F.col("text")), lambda p: p["level"] == 0), lambda p: p["text"]), "\n")
+    threads = with_threads(single.select("conv_id", "turn").join(replies, ["conv_id", "turn"], "left"))
+    own = F.array_join(F.filter("parts", lambda p: p["level"] == 0)["text"], "\n")
     words = F.filter(F.split(own, "\n"), lambda line: ~line.rlike(INTRODUCTION))
-    return (single.join(linked, ["conv_id", "turn"]).join(_thread_roots(linked), ["conv_id", "turn"])
-            .select("conv_id", "thread", "turn", "depth", "reply_to", "role",
-                    F.btrim(F.array_join(words, "\n"), F.lit(" \t\r\n")).alias("text"),
-                    F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"))
-            .orderBy("conv_id", "thread", "turn"))
+    return single.join(threads, ["conv_id", "turn"]).orderBy("conv_id", "thread", "turn").select(
+        "conv_id", "thread", "turn", "depth", "reply_to", "role",
+        F.btrim(F.array_join(words, "\n"), F.lit(" \t\r\n")).alias("text"), F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"))

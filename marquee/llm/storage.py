@@ -18,7 +18,8 @@ class Scratch:
         """Write a table once and read it back: cuts the lineage, and its rows no longer change."""
         spark = df.sparkSession
         path = run_dir(spark, self.label)
-        df.write.parquet(path)
+        # Snappy's buffers lie outside the heap until a collection: many small files would pile them up.
+        df.write.option("compression", "zstd").parquet(path)
         stored = spark.read.schema(df.schema).parquet(path)
         self.made[id(stored)] = path
         return stored
