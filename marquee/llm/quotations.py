@@ -63,21 +63,22 @@ def quotation_links(messages: DataFrame) -> DataFrame:
 def with_threads(replies: DataFrame) -> DataFrame:
     """Add to every message the turn that opened its thread, and its distance (thread, depth).
 
-    Follows reply_to to its end for all messages at once, doubling the distance in every round.
+    Follows reply_to for all open messages at once, doubling the distance in every round. A message is
+    settled once it reaches one whose thread is known, and takes no part in later rounds.
     """
     scratch = Scratch("threads")
     state = scratch.keep(replies.select("*", F.coalesce("reply_to", "turn").alias("thread"),
                                         F.col("reply_to").isNotNull().cast("int").alias("depth")))
-    while True:
-        above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_next"), F.col("depth").alias("_more"))
-        after = scratch.keep(state.join(above, ["conv_id", "thread"]).select(
-            *replies.columns, F.col("_next").alias("thread"), (F.col("depth") + F.col("_more")).alias("depth"),
-            (F.col("_more") > 0).alias("_moved")))
-        moved = not after.where("_moved").isEmpty()
-        scratch.drop(state)
-        state = after.drop("_moved")
-        if not moved:
-            return state
+    settled, going = state.where("depth = 0"), state.where("depth > 0")
+    while not going.isEmpty():
+        known = settled.withColumn("_open", F.lit(False)).unionByName(going.withColumn("_open", F.lit(True)))
+        above = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_next"),
+                             F.col("depth").alias("_more"), "_open")
+        after = scratch.keep(going.join(above, ["conv_id", "thread"]).select(
+            *replies.columns, F.col("_next").alias("thread"), (F.col("depth") + F.col("_more")).alias("depth"), "_open"))
+        settled = settled.unionByName(after.where("not _open").drop("_open"))
+        going = after.where("_open").drop("_open")
+    return settled
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:

@@ -132,3 +132,10 @@ def test_replies_follow_what_they_quote(spark):
     assert [(r.thread, r.turn, r.depth, r.reply_to, r.text) for r in found.collect()] == [
         (0, 0, 0, None, "First thing."), (0, 2, 1, 0, "Answer one."), (0, 3, 2, 2, "Thanks."),
         (1, 1, 0, None, "Another topic."), (4, 4, 0, None, "")]
+
+
+def test_long_chains_of_replies_reach_their_first_message(spark):
+    # Made up for the test: every message quotes the one before.
+    rows = [(1, i, "user", (f"> Message {i - 1}.\n" if i else "") + f"Message {i}.") for i in range(21)]
+    found = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert [(r.thread, r.turn, r.depth, r.text) for r in found.collect()] == [(0, i, i, f"Message {i}.") for i in range(21)]
