@@ -1,12 +1,13 @@
 """Exact k-nearest-neighbour search over sparse or dense vectors, by blocks.
 
-Queries and index rows are hashed into blocks of about ``block_rows`` rows. Every pair of a query
-block and an index block meets in one ``cogroup``; there a NumPy kernel scores the whole block pair
-with matrix products over the terms the two blocks share and keeps only each query's best k. A
-window over each query then merges its candidates from all index blocks (k per block). No row pair
-is ever materialised as a Spark row, no group holds more than two blocks, and hot terms cost the
-same as rare ones, so the search is exact at any vocabulary skew. Work grows as
-``queries x index``: that is the price of exact search.
+Queries and index rows are hashed into groups that form a grid; every pair of a query group and an
+index group meets in one ``cogroup``. There a NumPy kernel goes through the pair in small tiles with
+matrix products over the terms both sides share, and keeps only each query's best k. A window over
+each query then merges its candidates from all index groups. No row pair is ever materialised as a
+Spark row, and hot terms cost the same as rare ones, so the search is exact at any vocabulary skew.
+A row is copied once per group of the other side: about the square root of the task count, or more
+where a group would not fit in memory. Work grows as ``queries x index``: that is the price of exact
+search.
 
 Ordering: similarity rounded to 9 decimals descending, then id ascending (for Euclidean, distance
 rounded to 9 decimals ascending, then id). Titles with zero similarity fill short lists, so every
@@ -19,13 +20,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.sources.tables import stored
+
 METRICS = ("cosine", "euclidean")
 #: Terms scored together in one dense product; bounds kernel memory to 2 x block x chunk doubles.
 TERM_CHUNK = 2048
+#: Rows of one side that a task holds at most on average, and rows that are not worth splitting.
+GROUP_ROWS, LEAST_ROWS = 16_384, 1024
 #: Stands for "exclude nothing"; no catalog id takes the smallest 64-bit value.
 NO_ID = -(1 << 63)
 RESULT_SCHEMA = "query_key long, id long, similarity double, distance double, skey double"
@@ -146,43 +150,53 @@ def _block_kernel(k: int, metric: str, dense: bool):
     return kernel
 
 
+def _tiled(kernel, k: int, tile_rows: int):
+    """The kernel over all tiles of a pair of groups, keeping each query's best k."""
+    def search(q: pd.DataFrame, ix: pd.DataFrame) -> pd.DataFrame:
+        best = [kernel(q[:0], ix[:0])]
+        for start in range(0, len(q), tile_rows):
+            found = pd.concat([kernel(q[start:start + tile_rows], ix[at:at + tile_rows])
+                               for at in range(0, len(ix), tile_rows)] or best)
+            found = found.sort_values(["query_key", "skey", "id"], ascending=[True, False, True])
+            best.append(found.groupby("query_key").head(k))
+        return pd.concat(best[1:] or best)
+    return search
+
+
+def groups_per_side(rows: int, tasks: int) -> int:
+    """Groups that one side of the search is cut into, for about ``tasks`` pairs of groups.
+
+    More only where groups would pass GROUP_ROWS, fewer where they would fall under LEAST_ROWS.
+    """
+    return max(1, math.ceil(rows / GROUP_ROWS), min(math.ceil(math.sqrt(tasks)), math.ceil(rows / LEAST_ROWS)))
+
+
 def nearest_neighbors(queries: DataFrame, index: DataFrame, k: int = 10, metric: str = "cosine",
                       block_rows: int = 2048, dense: bool = False) -> DataFrame:
     """Exact top-k index rows for every query.
 
     ``queries``: ``query_key`` (long), ``exclude_id`` (long or null, an index id the query must not
     return, such as itself) and the vector (``terms``/``values`` arrays, or ``values`` alone when
-    ``dense``). ``index``: ``id`` and the vector. Returns ``(query_key, rank, id, similarity,
-    distance)`` with ranks 1..k.
+    ``dense``). ``index``: ``id`` and the vector. ``block_rows`` is the side of a tile. Returns
+    ``(query_key, rank, id, similarity, distance)`` with ranks 1..k.
     """
     check_metric(metric)
-    # Both inputs are read three times (two counts and the search): keep them after the first.
-    # A lost executor's cached blocks are recomputed from their lineage.
-    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
-    index = index.persist(StorageLevel.MEMORY_AND_DISK)
-    n_queries = queries.count()
-    n_index = index.count()
-    if n_queries == 0 or n_index == 0:
-        spark = queries.sparkSession
-        return spark.createDataFrame([], "query_key long, rank int, id long, similarity double, distance double")
-    q_blocks = max(1, math.ceil(n_queries / block_rows))
-    i_blocks = max(1, math.ceil(n_index / block_rows))
-    vec = ["values"] if dense else ["terms", "values"]
-    # Fresh aliases on both sides: a self-search cogroups a DataFrame with itself.
-    q = (queries.select(F.col("query_key").alias("query_key"),
-                        F.coalesce(F.col("exclude_id").cast("long"), F.lit(NO_ID)).alias("exclude_id"),
-                        *[F.col(c).alias(c) for c in vec])
-                .withColumn("qb", F.pmod(F.xxhash64("query_key"), F.lit(q_blocks)).cast("int"))
-                .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)))))
-    ix = (index.select(F.col("id").alias("id"), *[F.col(c).alias(c) for c in vec])
-               .withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(i_blocks)).cast("int"))
-               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
-    pairs = q_blocks * i_blocks
-    q = q.repartition(pairs, "qb", "ib")
-    ix = ix.repartition(pairs, "qb", "ib")
+    spark, vec = queries.sparkSession, ["values"] if dense else ["terms", "values"]
+    queries = stored(queries.select("query_key", F.coalesce(F.col("exclude_id").cast("long"), F.lit(NO_ID)).alias("exclude_id"),
+                                    *vec), "search-queries")
+    index = stored(index.select("id", *vec), "search-index")
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    across, down = groups_per_side(queries.count(), tasks), groups_per_side(index.count(), tasks)
+    q = (queries.withColumn("qb", F.pmod(F.xxhash64("query_key"), F.lit(across)).cast("int"))
+                .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
+    ix = (index.withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(down)).cast("int"))
+               .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
+    # Large catalogs have more pairs of groups than partitions: a task then takes them one by one.
+    partitions = min(across * down, 4 * tasks)
+    q = q.repartition(partitions, "qb", "ib")
+    ix = ix.repartition(partitions, "qb", "ib")
     cands = (q.groupBy("qb", "ib").cogroup(ix.groupBy("qb", "ib"))
-              .applyInPandas(_block_kernel(k, metric, dense), RESULT_SCHEMA))
+              .applyInPandas(_tiled(_block_kernel(k, metric, dense), k, block_rows), RESULT_SCHEMA))
     w = Window.partitionBy("query_key").orderBy(F.desc("skey"), F.asc("id"))
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_key", F.col("rank").cast("int"), "id", "similarity", "distance")
-

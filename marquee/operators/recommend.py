@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import join_names
 from marquee.operators import features as feat
 from marquee.operators.neighbors import nearest_neighbors, sparse_rows
+from marquee.sources.tables import stored
 
 #: Metric kind label of each catalog kind in the run registry.
 REGISTRY_KIND = {"movie": "movies", "series": "shows"}
@@ -60,7 +60,7 @@ def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None) -> Con
     rows = complete.filter(F.col("showType") == kind)
     docs = training_docs(complete, kind)
     # Term counts feed both the vocabulary and the weights: tokenise once.
-    counts = feat.term_counts(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = stored(feat.term_counts(docs), "term-counts")
     vocab = feat.fit_tfidf(docs, counts=counts)
     weights = feat.apply_tfidf(docs, vocab, counts=counts)
     stats = feat.fit_scaler(rows, list(feat.SCALED)) if hybrid else {}
@@ -102,6 +102,17 @@ def recommend(model: ContentModel, queries: DataFrame, k: int = 10, metric: str
         "query_key", "rank", "id", "title", "similarity", "distance")
 
 
+def recommend_for_titles(model: ContentModel, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Recommendations for queries whose text is that of the title they exclude.
+
+    Each title is searched once, however many queries ask about it.
+    """
+    queries = stored(queries, "requests")
+    titles = queries.drop("query_key").dropDuplicates(["exclude_id"]).withColumn("query_key", F.col("exclude_id"))
+    found = recommend(model, titles, k).withColumnRenamed("query_key", "exclude_id")
+    return queries.select("query_key", "exclude_id").join(found, on="exclude_id").drop("exclude_id")
+
+
 def enrich(lists: DataFrame, titles: DataFrame, kind: str) -> DataFrame:
     """Decorate list rows with overview, genres, cast and directors or counts; missing values are N/A."""
     def na(c):

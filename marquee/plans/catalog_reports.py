@@ -165,7 +165,7 @@ def flatten_request_lists(spark: SparkSession, root: str) -> DataFrame:
                     flatten_list_text(F.col("directors")).alias("directors_words"))
 
 
-def _flatten_sql(column: str, values_only: bool = False) -> str:
+def flatten_list_sql(column: str, values_only: bool = False) -> str:
     piece = "string_split(p, ':')[-1]" if values_only else "p"
     strip = f"regexp_replace(regexp_replace({piece}, '^\\s+|\\s+$', '', 'g'), '^[''\"]+|[''\"]+$', '', 'g')"
     inner = f"regexp_replace({column}, '^[\\[\\]]+|[\\[\\]]+$', '', 'g')"
@@ -173,7 +173,7 @@ def _flatten_sql(column: str, values_only: bool = False) -> str:
 
 
 FLATTEN_REQUEST_LISTS_SQL = f"""
-SELECT request_id, {_flatten_sql('genres')} AS genres_words, {_flatten_sql('genres', True)} AS genres_values,
-       {_flatten_sql('"cast"')} AS cast_words, {_flatten_sql('directors')} AS directors_words
+SELECT request_id, {flatten_list_sql('genres')} AS genres_words, {flatten_list_sql('genres', True)} AS genres_values,
+       {flatten_list_sql('"cast"')} AS cast_words, {flatten_list_sql('directors')} AS directors_words
 FROM rec_requests
 """

@@ -9,23 +9,28 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.text import flatten_list_text, normalized_key
 from marquee.operators import catalog as cat
 from marquee.operators import evaluation as ev
 from marquee.operators import features as feat
 from marquee.operators import recommend as rec
+from marquee.plans.catalog_reports import flatten_list_sql
 from marquee.plans.ingest import catalog
-from marquee.session import shared_dir
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stored
 
 K = 10
 
 
+def stored_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded catalog, built from the raw pages once for all steps of a job."""
+    return stored(catalog(spark, root), "catalog")
+
+
 def complete_titles(spark: SparkSession, root: str) -> DataFrame:
-    return cat.complete_training_titles(catalog(spark, root))
+    return cat.complete_training_titles(stored_catalog(spark, root))
 
 
 def _docs(complete: DataFrame) -> DataFrame:
@@ -102,15 +107,12 @@ def metrics_of(model: rec.ContentModel, lists: DataFrame, titles: DataFrame) ->
 
 
 def _metric_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
-    shared_dir(spark)
-    titles = catalog(spark, root)
+    titles = stored_catalog(spark, root)
     complete = cat.complete_training_titles(titles)
     parts = []
     for kind in cat.KINDS:
         model = rec.fit_model(complete, kind)
-        # One materialised neighbour table per kind, in the shared folder, read by the metric;
-        # persisting first lets the checkpoint write what the search computed once.
-        lists = rec.neighbor_lists(model, K).persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        lists = stored(rec.neighbor_lists(model, K), "neighbors")
         parts.append(metrics_of(model, lists, titles)[name].select(F.lit(rec.REGISTRY_KIND[kind]).alias("kind"), "v"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -147,11 +149,11 @@ def request_queries(requests: DataFrame, titles: DataFrame, kind: str, text_only
 
 
 def serve(spark: SparkSession, root: str, kind: str, model: rec.ContentModel | None = None) -> DataFrame:
-    titles = catalog(spark, root)
+    titles = stored_catalog(spark, root)
     if model is None:
         model = rec.fit_model(cat.complete_training_titles(titles), kind)
     queries = request_queries(read_table(spark, root, "rec_requests"), titles, kind)
-    return rec.recommend(model, queries, K).withColumnRenamed("query_key", "request_id")
+    return rec.recommend_for_titles(model, queries, K).withColumnRenamed("query_key", "request_id")
 
 
 def recommend_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -164,9 +166,57 @@ def recommend_series(spark: SparkSession, root: str) -> DataFrame:
     return serve(spark, root, "series")
 
 
+#: A finite decimal number as requests write counts.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def field_queries(requests: DataFrame, titles: DataFrame) -> DataFrame:
+    """Requests whose own fields hold text: (query_key, exclude_id, kind, text, episodeCount, seasonCount).
+
+    The kind is that of the catalog title a request names, else the kind it states, else series. A
+    known title is excluded from its own results. Counts that are no finite decimal number are null.
+    """
+    fields = ["genres", "cast", "directors", "overview"]
+    with_text = F.lit(False)
+    for name in fields:
+        with_text = with_text | F.coalesce(F.col(name).rlike(r"[\p{L}\p{N}]"), F.lit(False))
+
+    def number(name: str):
+        value = F.when(F.col(name).rlike(DECIMAL), F.col(name).try_cast("double"))
+        return F.when(F.abs(value) < float("inf"), value)
+
+    stated = F.when(normalized_key(F.col("show_type")) == "movie", "movie").otherwise("series")
+    known = cat.resolve_request_kinds(requests, titles).select(
+        "request_id", "matched_id", F.when(F.col("status") == "ok", F.col("kind")).alias("known_kind"))
+    return requests.where(with_text).join(known, on="request_id").select(
+        F.col("request_id").alias("query_key"), F.col("matched_id").alias("exclude_id"),
+        F.coalesce("known_kind", stated).alias("kind"),
+        F.concat_ws(" ", *[flatten_list_text(F.col(c), values_only=True) for c in fields[:3]],
+                    F.coalesce("overview", F.lit(""))).alias("text"),
+        number("episode_count").alias("episodeCount"), number("season_count").alias("seasonCount"))
+
+
+def recommend_from_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Nine titles for every request that describes what it wants, also where the catalog lacks its title.
+
+    The search uses the genres, cast, directors and overview of the request itself. A series request
+    without a usable count is taken to have the average one.
+    """
+    titles = stored_catalog(spark, root)
+    complete = cat.complete_training_titles(titles)
+    queries = stored(field_queries(read_table(spark, root, "rec_requests"), titles), "requests")
+    parts = []
+    for kind in cat.KINDS:
+        model = rec.fit_model(complete, kind)
+        own = queries.where(F.col("kind") == kind).fillna({c: mean for c, (mean, _) in model.scaler.items()})
+        parts.append(rec.recommend(model, own, K).select(
+            F.col("query_key").alias("request_id"), F.lit(kind).alias("kind"), "rank", "id", "title", "similarity", "distance"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def enrich_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Neighbour lists of both kinds decorated with catalog details, N/A where missing."""
-    titles = catalog(spark, root)
+    titles = stored_catalog(spark, root)
     complete = cat.complete_training_titles(titles)
     parts = []
     for kind in cat.KINDS:
@@ -317,23 +367,13 @@ SELECT kind, v AS intra_list_similarity FROM ils
 """
 
 
-
-
 def _served_cte(kind: str) -> str:
     """Batch serving of one kind as SQL: CTE ``served_<kind>(request_id, rank, id, title, similarity, distance)``."""
     name = f"served_{kind}"
-    hybrid = kind == "series"
     text = ("coalesce(array_to_string(list_transform(c.genres, lambda g: g.name), ' '), '') || ' ' || "
             "coalesce(array_to_string(c.\"cast\", ' '), '') || ' ' || "
             "coalesce(array_to_string(c.directors, ' '), '') || ' ' || coalesce(c.overview, '')")
-    counts_needed = "WHERE c.episodeCount IS NOT NULL AND c.seasonCount IS NOT NULL" if hybrid else ""
-    query_vector = f"SELECT request_id, term, w FROM {name}_w"
-    index_vector = f"SELECT id, term, weight FROM weights WHERE kind = '{kind}'"
-    if hybrid:
-        query_vector += f""" WHERE term NOT IN ('__episodes', '__seasons')
-  UNION ALL SELECT request_id, '__episodes', (episodeCount - me) / se FROM {name}_q, series_stats
-  UNION ALL SELECT request_id, '__seasons', (seasonCount - ms) / ss FROM {name}_q, series_stats"""
-        index_vector = "SELECT id, term, weight FROM hv"
+    counts_needed = "WHERE c.episodeCount IS NOT NULL AND c.seasonCount IS NOT NULL" if kind == "series" else ""
     return f"""{name}_req AS (
   SELECT r.request_id, b.matched_id FROM rec_requests r
   JOIN (SELECT lower(title) AS t, min(id) AS matched_id, arg_min(showType, id) AS kind FROM catalog
@@ -343,7 +383,20 @@ def _served_cte(kind: str) -> str:
 {name}_asked AS (SELECT q.request_id, q.matched_id, {text} AS text, c.episodeCount, c.seasonCount
                  FROM {name}_req q JOIN catalog c ON c.id = q.matched_id),
 {name}_q AS (SELECT * FROM {name}_asked c {counts_needed}),
-{name}_tok AS (SELECT request_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
+{_search_cte(name, kind)}"""
+
+
+def _search_cte(name: str, kind: str) -> str:
+    """The nine nearest titles for the queries of CTE ``<name>_q(request_id, matched_id, text, episodeCount, seasonCount)``."""
+    hybrid = kind == "series"
+    query_vector = f"SELECT request_id, term, w FROM {name}_w"
+    index_vector = f"SELECT id, term, weight FROM weights WHERE kind = '{kind}'"
+    if hybrid:
+        query_vector += f""" WHERE term NOT IN ('__episodes', '__seasons')
+  UNION ALL SELECT request_id, '__episodes', (episodeCount - me) / se FROM {name}_q, series_stats
+  UNION ALL SELECT request_id, '__seasons', (seasonCount - ms) / ss FROM {name}_q, series_stats"""
+        index_vector = "SELECT id, term, weight FROM hv"
+    return f"""{name}_tok AS (SELECT request_id, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
                FROM {name}_q),
 {name}_tf AS (SELECT request_id, term, count(*) AS tf FROM {name}_tok WHERE term NOT IN ({_stop_list_sql()})
               GROUP BY ALL),
@@ -362,7 +415,7 @@ def _served_cte(kind: str) -> str:
   SELECT q.request_id, i.id,
          CASE WHEN coalesce(qn.sq, 0) > 0 AND i.sq > 0 THEN coalesce(d.dot, 0) / sqrt(qn.sq * i.sq) ELSE 0 END
            AS similarity
-  FROM {name}_q q JOIN {name}_in i ON i.id <> q.matched_id
+  FROM {name}_q q JOIN {name}_in i ON i.id IS DISTINCT FROM q.matched_id
   LEFT JOIN {name}_qn qn ON qn.request_id = q.request_id
   LEFT JOIN {name}_dots d ON d.request_id = q.request_id AND d.id = i.id),
 {name} AS (
@@ -386,6 +439,35 @@ SELECT * FROM served_series
 """
 
 
+def _fields_cte(kind: str) -> str:
+    """Queries and results of one kind for requests that describe what they want."""
+    fields = " || ' ' || ".join(flatten_list_sql(c, True) for c in ("r.genres", 'r."cast"', "r.directors"))
+    with_text = " OR ".join(f"coalesce(regexp_matches({c}, '[\\p{{L}}\\p{{N}}]'), false)"
+                            for c in ("r.genres", 'r."cast"', "r.directors", "r.overview"))
+
+    def count(column: str, mean: str) -> str:
+        number = f"CASE WHEN regexp_matches({column}, '[0-9]') THEN try_cast({column} AS DOUBLE) END"
+        return f"coalesce(CASE WHEN isfinite({number}) THEN {number} END, (SELECT {mean} FROM series_stats))"
+
+    return f"""fields_{kind}_q AS (
+  SELECT r.request_id, b.matched_id, {fields} || ' ' || coalesce(r.overview, '') AS text,
+         {count('r.episode_count', 'me')} AS episodeCount, {count('r.season_count', 'ms')} AS seasonCount
+  FROM rec_requests r
+  LEFT JOIN (SELECT lower(title) AS t, min(id) AS matched_id, arg_min(showType, id) AS kind FROM catalog
+             WHERE title IS NOT NULL GROUP BY 1) b
+    ON b.t = CASE WHEN trim(r.title) <> '' THEN lower(r.title) END
+  WHERE ({with_text}) AND '{kind}' = CASE WHEN b.kind IN ('movie', 'series') THEN b.kind
+                                          WHEN lower(trim(r.show_type)) = 'movie' THEN 'movie' ELSE 'series' END),
+{_search_cte(f"fields_{kind}", kind)}"""
+
+
+RECOMMEND_FROM_FIELDS_SQL = f"""
+WITH {_features_sql()}, {HYBRID_SQL}, {_fields_cte("movie")}, {_fields_cte("series")}
+SELECT request_id, 'movie' AS kind, rank, id, title, similarity, distance FROM fields_movie
+UNION ALL SELECT request_id, 'series', rank, id, title, similarity, distance FROM fields_series
+"""
+
+
 def _na(expr: str) -> str:
     return f"CASE WHEN {expr} IS NULL OR {expr} = '' THEN 'N/A' ELSE {expr} END"
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import neighbors
 from marquee.operators.neighbors import nearest_neighbors
 
 
@@ -44,8 +45,9 @@ def to_df(spark, vecs, key):
 
 
 @pytest.mark.parametrize("metric", ["cosine", "euclidean"])
-@pytest.mark.parametrize("block_rows", [7, 1000])
-def test_matches_brute_force(spark, metric, block_rows):
+@pytest.mark.parametrize("block_rows,least_rows", [(7, 9), (7, 1000), (1000, 1000)])
+def test_matches_brute_force(spark, monkeypatch, metric, block_rows, least_rows):
+    monkeypatch.setattr(neighbors, "LEAST_ROWS", least_rows)
     rng = np.random.default_rng(3)
     vecs = make(40, rng)
     q = to_df(spark, vecs, "query_key").withColumn("exclude_id", F.col("query_key"))
@@ -85,3 +87,9 @@ def test_dense_vectors(spark):
 def test_unknown_metric_is_rejected_before_work(spark):
     with pytest.raises(ValueError):
         nearest_neighbors(None, None, 3, "manhattan")
+
+
+def test_groups_follow_tasks_until_memory_asks_for_more():
+    assert neighbors.groups_per_side(0, 4000) == neighbors.groups_per_side(500, 4000) == 1
+    assert neighbors.groups_per_side(1_000_000, 4000) == 64
+    assert neighbors.groups_per_side(7_000_000, 4000) == 428

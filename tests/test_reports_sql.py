@@ -34,7 +34,8 @@ def test_report_equals_sql(spark, request, module, name, folder):
 
 ALL_PAIRS = [(recommendations, n) for n in ["movie_neighbors", "series_neighbors", "euclidean_movie_neighbors",
                                             "map_at_k", "recommendation_coverage", "intra_list_similarity",
-                                            "recommend_movies", "recommend_series", "enrich_recommendations"]]
+                                            "recommend_movies", "recommend_series", "recommend_from_fields",
+                                            "enrich_recommendations"]]
 ALL_PAIRS += [(training, n) for n in ["train_movie_model", "score_with_latest_model", "model_save_reload"]]
 ALL_PAIRS += [(feedback, "refine_with_feedback")]
 
