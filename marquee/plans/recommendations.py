@@ -45,7 +45,8 @@ def tfidf_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     """L2-normalised TF-IDF weight of every term of every training title."""
     docs = _docs(complete_titles(spark, root))
-    return feat.apply_tfidf(docs, feat.fit_tfidf(docs))
+    counts = stored(feat.term_counts(docs), "term-counts")
+    return feat.apply_tfidf(docs, feat.fit_tfidf(docs, counts=counts), counts=counts)
 
 
 def _series_rows(complete: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def hybrid_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     complete = complete_titles(spark, root)
     rows = _series_rows(complete)
     docs = rec.training_docs(complete, "series")
-    weights = feat.apply_tfidf(docs, feat.fit_tfidf(docs))
+    counts = stored(feat.term_counts(docs), "term-counts")
+    weights = feat.apply_tfidf(docs, feat.fit_tfidf(docs, counts=counts), counts=counts)
     return rec.model_vectors("series", weights, rows, feat.fit_scaler(rows, list(feat.SCALED)))
 
 
