@@ -11,34 +11,45 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from marquee.llm.storage import Scratch
 from marquee.llm.texts import parts_of, text_list
 from marquee.sources.tables import read_table
 
 BITS = 128
-#: Texts with fewer characters are compared by runs of three characters instead of word pairs.
-SHORT_TEXT = 400
+#: Bytes to a term, at every length of text: about a word, or two characters of a script without spaces.
+RUN_BYTES = 6
+SEEDS = (0x9E3779B97F4A7C15, 0x3C6EF372FE94F82A)
 #: Fingerprints within this many bits count as near, and are found through one more block than that.
 NEAR_BITS = 3
 
 
+def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of every 64-bit value: any changed bit changes about half of the result."""
+    values = values + np.uint64(seed)
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
 def fingerprint(text: str) -> bytes:
     """SimHash of a text: its terms' hashes vote on each bit, with a weight that grows with the term's count.
 
-    Terms are pairs of neighbouring words, A-Z lower-cased. An empty text has no votes: all bits are 0.
+    Terms are all runs of RUN_BYTES bytes, with A-Z lower-cased and white space as single spaces. A
+    shorter text is one run; a text without words has no votes: all bits are 0.
     """
-    words = text.encode().lower().split() if len(text) >= SHORT_TEXT else []
-    if len(words) > 1:
-        terms = list(map(b" ".join, zip(words, words[1:])))
-    else:
-        terms = [text[i:i + 3].lower().encode() for i in range(max(len(text) - 2, min(len(text), 1)))]
-    if not terms:
+    plain = b" ".join(text.encode().lower().split())
+    if not plain:
         return bytes(BITS // 8)
-    hashes = np.frombuffer(b"".join(map(xxh3_128_digest, terms)), "<u8").reshape(-1, 2)
-    _, first, counts = np.unique(hashes[:, 0], return_index=True, return_counts=True)
-    signs = np.unpackbits(hashes[first].view(np.uint8), axis=1)
+    # Every run is read as the low bytes of a 64-bit number.
+    plain = plain.ljust(RUN_BYTES, b"\0") + bytes(8 - RUN_BYTES)
+    runs = np.empty(len(plain) - 7, "<u8")
+    for start in range(min(8, len(runs))):
+        runs[start::8] = np.frombuffer(plain, "<u8", (len(plain) - start) // 8, start)
+    runs &= np.uint64((1 << 8 * RUN_BYTES) - 1)
+    terms, counts = np.unique(runs, return_counts=True)
+    hashes = np.column_stack([_mixed(terms, seed) for seed in SEEDS])
+    signs = np.unpackbits(hashes.view(np.uint8), axis=1)
     weights = (1 + np.log(counts)).astype(np.float32)
     return np.packbits(weights @ signs > weights.sum() / 2).tobytes()
 

@@ -92,6 +92,16 @@ def test_fingerprints_follow_shared_text(spark):
     assert text_fingerprints.near_fingerprints(marks, marks).count() == 5
 
 
+def test_fingerprints_of_near_equal_texts_are_near_at_every_length():
+    # Made up for the test: words, and a script without spaces, cut at many lengths.
+    rng = random.Random(5)
+    spaced = " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(400))
+    for text in (spaced, "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(1000))):
+        for size in (100, 200, 399, 400, 800):
+            marks = [text_fingerprints.fingerprint(text[:n]) for n in (size - 2, size + 2)]
+            assert text_fingerprints.likeness(*marks) > 0.85
+
+
 def test_quality_rules_reject_what_labels_reject(spark):
     clean, junk = "plain words of many kinds follow here ", "bad### stuff$$$ all%%% over&&& "
     rows = [(i, " ".join(f"{w}{i}{j}" for j in range(12) for w in (junk if i % 3 == 0 else clean).split())) for i in range(90)]
