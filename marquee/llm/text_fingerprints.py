@@ -20,8 +20,10 @@ BITS = 128
 #: Bytes to a term, at every length of text: about a word, or two characters of a script without spaces.
 RUN_BYTES = 6
 SEEDS = (0x9E3779B97F4A7C15, 0x3C6EF372FE94F82A)
-#: Fingerprints within this many bits count as near, and are found through one more block than that.
-NEAR_BITS = 3
+#: Fingerprints within this many bits count as near: with one word in fifty replaced, nine of ten texts stay within.
+NEAR_BITS = 14
+#: Bits of a block that the search flips in each fingerprint it looks up.
+FLIPS = 2
 
 
 def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
@@ -143,22 +145,35 @@ def _half(column: str, number: int) -> Column:
 def near_fingerprints(queries: DataFrame, index: DataFrame, distance: int = NEAR_BITS) -> DataFrame:
     """All pairs (query, found, bits) of 128-bit hexadecimal fingerprints that differ in up to ``distance`` bits.
 
-    The fingerprint is cut into blocks, one more than ``distance`` rounded up to a divisor of 32. Each
-    table moves another choice of blocks, as many as must agree, to the front and serves as a key, so
-    every near pair shares a key in at least one table. Repeated and null fingerprints count once or not.
+    The fingerprint is cut into so many blocks that every near pair differs in at most FLIPS bits of one
+    of them. The index is filed under each of its blocks; a query looks up its blocks with every choice
+    of up to FLIPS bits flipped, about 1,800 keys at 14 bits, so queries should be few beside the index.
+    Repeated fingerprints count once, null ones not at all.
     """
-    blocks = next(n for n in (2, 4, 8, 16, 32) if n > distance)
-    width = 32 // blocks
-    choices = list(combinations(range(blocks), blocks - distance))
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        keys = [F.concat_ws("-", F.lit(str(i)), *(F.substring("fingerprint", 1 + width * b, width) for b in chosen))
-                for i, chosen in enumerate(choices)]
-        return df.select("fingerprint").where("fingerprint is not null").distinct().select(
-            F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("key"))
+    blocks = max(3, distance // (FLIPS + 1) + 1)
+    cuts = [BITS * i // blocks for i in range(blocks + 1)]
+
+    def keyed(df: DataFrame, name: str, flips: int) -> DataFrame:
+        masks = [np.array([sum(1 << b for b in chosen) for n in range(flips + 1) for chosen in combinations(range(end - start), n)])
+                 for start, end in zip(cuts, cuts[1:])]
+        rows = max(1, 200_000 // sum(map(len, masks)))
+
+        def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, rows):
+                    marks = batch.column(0).slice(at, rows)
+                    bits = np.unpackbits(np.frombuffer(bytes.fromhex("".join(marks.to_pylist())), np.uint8)).reshape(-1, BITS)
+                    keys = [number << 48 | (bits[:, start:end] @ (1 << np.arange(end - start)))[:, None] ^ mask
+                            for number, (start, end, mask) in enumerate(zip(cuts, cuts[1:], masks))]
+                    keys = np.concatenate(keys, axis=1)
+                    who = np.repeat(np.arange(len(keys)), keys.shape[1])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), marks.take(pa.array(who))], ["key", name])
+
+        return df.select("fingerprint").where("fingerprint is not null").distinct().mapInArrow(
+            spread, f"key long, {name} string")
 
     apart = sum((F.bit_count(_half("query", i).bitwiseXOR(_half("found", i))) for i in range(2)), F.lit(0))
-    return (tables(queries, "query").join(tables(index, "found"), "key").select("query", "found", apart.alias("bits"))
+    return (keyed(queries, "query", FLIPS).join(keyed(index, "found", 0), "key").select("query", "found", apart.alias("bits"))
             .where(F.col("bits") <= distance).distinct())
 
 

@@ -102,6 +102,23 @@ def test_fingerprints_of_near_equal_texts_are_near_at_every_length():
             assert text_fingerprints.likeness(*marks) > 0.85
 
 
+def test_near_fingerprints_find_edited_copies_like_all_pairs(spark):
+    # Made up for the test: every text has a copy in which one word in fifty is replaced.
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 9))) for _ in range(3000)]
+    texts = [rng.choices(words, k=300) for _ in range(200)]
+    copies = [list(text) for text in texts]
+    for copy in copies:
+        for place in rng.sample(range(300), 6):
+            copy[place] = rng.choice(words)
+    first, second = ([text_fingerprints.fingerprint(" ".join(t)).hex() for t in side] for side in (texts, copies))
+    frames = [spark.createDataFrame([(x,) for x in side], "fingerprint string") for side in (first, second)]
+    found = {(r["query"], r.found): r.bits for r in text_fingerprints.near_fingerprints(*frames).collect()}
+    pairs = {(a, b): (int(a, 16) ^ int(b, 16)).bit_count() for a in first for b in second}
+    assert found == {pair: bits for pair, bits in pairs.items() if bits <= text_fingerprints.NEAR_BITS}
+    assert sum(pair in found for pair in zip(first, second)) >= 180
+
+
 def test_quality_rules_reject_what_labels_reject(spark):
     clean, junk = "plain words of many kinds follow here ", "bad### stuff$$$ all%%% over&&& "
     rows = [(i, " ".join(f"{w}{i}{j}" for j in range(12) for w in (junk if i % 3 == 0 else clean).split())) for i in range(90)]
