@@ -3,7 +3,8 @@
 Messages quote earlier ones in lines that start with ``>``, once for every level of nesting. Each run
 of lines of one level is a passage. Its normalised text is hashed and joined to the first message of
 the conversation that wrote that text itself, so a passage is found by its content, however deep it
-is nested and however many messages repeat it.
+is nested and however many messages repeat it. A passage that quotes a message in part is found by
+its paragraphs and lines.
 """
 
 from __future__ import annotations
@@ -41,23 +42,33 @@ def passage_key(text: Column) -> Column:
     return F.when(F.btrim(plain) != "", F.xxhash64(F.btrim(plain)))
 
 
+def pieces(text: Column) -> Column:
+    """A passage whole, its paragraphs and its lines."""
+    return F.concat(F.array(text), F.split(text, "\n\\s*\n"), F.split(text, "\n"))
+
+
 def quotation_links(messages: DataFrame) -> DataFrame:
     """Quoted passages and their sources: (conv_id, turn, place, level, source_turn).
 
     ``messages`` has one row per conv_id and turn, with its passages in ``parts``. A passage's source is
     the first message of the conversation that wrote it as its own words, whole or as one of its
-    paragraphs or lines, if that message came earlier; else null. Passages without letters or digits
-    are no quotations.
+    paragraphs or lines, if that message came earlier. Without one it is the earlier message that wrote
+    most of the passage's own paragraphs and lines first, of several the latest, as repeated lines count
+    for the message before; else null. Passages without letters or digits are no quotations.
     """
     parts = messages.select("conv_id", "turn", F.posexplode("parts").alias("place", "part"))
-    own = parts.where("part.level = 0").select("conv_id", "turn", F.explode(F.array_distinct(F.concat(
-        F.array("part.text"), F.split("part.text", "\n\\s*\n"), F.split("part.text", "\n")))).alias("text"))
+    own = parts.where("part.level = 0").select("conv_id", "turn", F.explode(F.array_distinct(pieces(F.col("part.text")))).alias("text"))
     sources = (own.select("conv_id", passage_key(F.col("text")).alias("key"), "turn").where("key is not null")
                .groupBy("conv_id", "key").agg(F.min("turn").alias("source_turn")))
     quoted = parts.where("part.level > 0").select(
-        "conv_id", "turn", "place", "part.level", passage_key(F.col("part.text")).alias("key")).where("key is not null")
-    return quoted.join(sources, ["conv_id", "key"], "left").select(
-        "conv_id", "turn", "place", "level", F.when(F.col("source_turn") < F.col("turn"), F.col("source_turn")).alias("source_turn"))
+        "conv_id", "turn", "place", "part.level", passage_key(F.col("part.text")).alias("whole"),
+        F.explode(F.array_distinct(F.transform(pieces(F.col("part.text")), passage_key))).alias("key"))
+    found = quoted.where("whole is not null and key is not null").join(sources, ["conv_id", "key"], "left").withColumn(
+        "source_turn", F.when(F.col("source_turn") < F.col("turn"), F.col("source_turn")))
+    votes = found.groupBy("conv_id", "turn", "place", "level", "source_turn").agg(
+        F.max(F.col("key") == F.col("whole")).alias("whole"), F.count("*").alias("n"))
+    best = F.max(F.when(F.col("source_turn").isNotNull(), F.struct("whole", "n", "source_turn")))
+    return votes.groupBy("conv_id", "turn", "place", "level").agg(best["source_turn"].alias("source_turn"))
 
 
 def with_threads(replies: DataFrame) -> DataFrame:

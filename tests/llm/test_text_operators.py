@@ -161,6 +161,15 @@ def test_replies_follow_what_they_quote(spark):
         (1, 1, 0, None, "Another topic."), (4, 4, 0, None, "")]
 
 
+def test_replies_find_messages_they_quote_in_part(spark):
+    # Made up for the test: two of three paragraphs, two of four lines, and a line that an earlier message has too.
+    rows = [(1, 0, "user", "One.\n\nTwo.\n\nThree."), (1, 1, "user", "Alpha\nBeta\nGamma\nDelta"),
+            (1, 2, "bot", "> Two.\n>\n> Three.\nYes."), (1, 3, "bot", "> Beta\n> Gamma\nNo."),
+            (1, 4, "user", "Two.\nFour.\nFive."), (1, 5, "bot", "> Two.\n> Four.\nWell."), (1, 6, "bot", "> Six.\n> Seven.\nNew.")]
+    found = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert {r.turn: r.reply_to for r in found.collect()} == {0: None, 1: None, 2: 0, 3: 1, 4: None, 5: 4, 6: None}
+
+
 def test_long_chains_of_replies_reach_their_first_message(spark):
     # Made up for the test: every message quotes the one before.
     rows = [(1, i, "user", (f"> Message {i - 1}.\n" if i else "") + f"Message {i}.") for i in range(21)]
