@@ -1,7 +1,7 @@
 """Log-likelihood of whole documents under a language model learned from the corpus itself.
 
-Word counts cover every training document. The commonest words are the output of a recurrent network;
-any other word costs the network's "rare" symbol times the word's share of all rare words. The network
+Word counts cover every training document. All words that occur often enough to learn from are the
+output of a recurrent network, so its vocabulary grows with the corpus; any other word costs the network's "rare" symbol times the word's share of all rare words. The network
 starts from a small bounded sample, then every task trains a copy on all training documents it reads,
 and the copies are averaged.
 """
@@ -25,9 +25,10 @@ from marquee.llm.texts import byte_list, parts_of
 from marquee.sources.tables import read_table
 
 END = b"\n"  # the end of a document as a token; no word holds white space
-#: Words the network tells apart, and words whose counts every task holds; counts of others are joined.
-OUTPUT_WORDS, KNOWN_WORDS = 500, 200_000
-CLASSES = 24
+#: The network tells apart all words that occur so often, and in a small corpus at least so many words.
+OUTPUT_COUNT, LEAST_OUTPUT_WORDS = 50, 500
+#: Words whose counts every task holds, beside those of the network; counts of others are joined.
+KNOWN_WORDS = 200_000
 #: Documents the network starts from, and the words a task counts before it hands them on.
 FIRST_DOCUMENTS, FIRST_CHARS, COUNTED_WORDS = 1500, 20_000, 400_000
 FIRST_RATE, RATE = 0.01, 0.004
@@ -42,11 +43,7 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray
     tokens: int
     distinct: int
-
-    @property
-    def rare(self) -> int:
-        """Network symbol of every word beyond the output words."""
-        return min(OUTPUT_WORDS, len(self.words))
+    rare: int  # network symbol of every word beyond the output words
 
     @property
     def end(self) -> int:
@@ -80,7 +77,7 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
-    """The commonest words of a table of counts, KNOWN_WORDS at most; words of equal count enter together."""
+    """The commonest words of a table of counts, KNOWN_WORDS at most beside the network's; words of equal count enter together."""
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
     # Counts to three digits: a few thousand steps, however large the corpus.
     digits = F.pow(F.lit(10.0), F.greatest(F.floor(F.log10("n")) - 2, F.lit(0)))
@@ -88,13 +85,14 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
     least, words = None, 0
     for step in sorted(steps, reverse=True):
         words += step["count"]
-        if words > KNOWN_WORDS + 1:
+        if words > KNOWN_WORDS + 1 and step.least < OUTPUT_COUNT:
             break
         least = step.least
     common = counts.where((F.col("word") != F.lit(END)) & (F.col("n") >= F.lit(least).cast("long")))
     top = common.toPandas().sort_values(["n", "word"], ascending=[False, True])
+    output = max(int((top.n >= OUTPUT_COUNT).sum()), min(LEAST_OUTPUT_WORDS, len(top)))
     return Vocabulary({bytes(w): i for i, w in enumerate(top.word)}, top.n.to_numpy(np.int64), total.tokens or 0,
-                      total.distinct)
+                      total.distinct, output)
 
 
 def _symbols(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
@@ -113,7 +111,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, ends: int, text_colum
     spark = docs.sparkSession
     counts = np.append(vocabulary.counts[:vocabulary.rare], [max(0, vocabulary.tokens - ends - int(
         vocabulary.counts[:vocabulary.rare].sum())), ends])
-    first = RecurrentModel(frequency_classes(counts, CLASSES), counts)
+    first = RecurrentModel(frequency_classes(counts, max(round(len(counts) ** 0.5 / 2), 8)), counts)
     memory = [np.full_like(w, 1e-7) for w in first.weights]
     sample = (docs.select(F.xxhash64(text_column).alias("_order"), F.col(text_column).alias("_text"))
               .where(F.length("_text") <= FIRST_CHARS).orderBy("_order").limit(FIRST_DOCUMENTS).collect())
@@ -141,7 +139,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, ends: int, text_colum
         return a[0] + b[0], a[1] + b[1]
 
     trained = docs.select(F.col(text_column).cast("string")).mapInArrow(learn, "seen long, weights binary")
-    seen, total = trained.rdd.map(lambda r: (r.seen, r.seen * np.frombuffer(r.weights, np.float32).astype(float))).treeReduce(
+    seen, total = trained.rdd.map(lambda r: (r.seen, np.float32(r.seen) * np.frombuffer(r.weights, np.float32))).treeReduce(
         joined, 3)
     cuts = np.cumsum([w.size for w in first.weights])[:-1]
     weights = [x.reshape(w.shape) for x, w in zip(np.split(total / seen, cuts), first.weights)]

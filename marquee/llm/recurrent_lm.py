@@ -10,11 +10,15 @@ WINDOW, LANES = 24, 512
 
 
 def frequency_classes(counts: np.ndarray, number: int) -> np.ndarray:
-    """Class of every symbol: symbols in order of frequency, cut into classes of about equal total frequency."""
+    """Class of every symbol: symbols in order of frequency, cut where the roots of their counts add up equally.
+
+    Common symbols so get small classes, which costs the fewest comparisons for a token on average.
+    """
     order = np.argsort(-counts, kind="stable")
-    share = np.cumsum(counts[order] + 1.0)
+    roots = np.sqrt(counts[order] + 1.0)
+    share = np.cumsum(roots)
     classes = np.empty(len(counts), np.int64)
-    classes[order] = ((share - counts[order] - 1.0) / share[-1] * number).astype(np.int64)
+    classes[order] = ((share - roots) / share[-1] * number).astype(np.int64)
     return np.unique(classes, return_inverse=True)[1]
 
 
@@ -26,7 +30,10 @@ class RecurrentModel:
     """
 
     def __init__(self, classes: np.ndarray, counts: np.ndarray, seed: int = 0, weights: list[np.ndarray] | None = None):
-        self.classes, self.members = classes, [np.flatnonzero(classes == c) for c in range(classes.max() + 1)]
+        self.classes = classes
+        self.members = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
+        # A slice reads the weights of neighbouring symbols in place.
+        self.columns = [slice(m[0], m[-1] + 1) if m[-1] - m[0] < len(m) else m for m in self.members]
         if weights is None:
             rng, size = np.random.default_rng(seed), len(classes)
             weights = [rng.normal(0, 0.1, (size, 3 * HIDDEN)), rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
@@ -80,20 +87,20 @@ class RecurrentModel:
             slopes[2][:-1] += states.T @ error
             slopes[2][-1] += error.sum(0)
             back = error @ self.weights[2][:-1].T
-        for members, start, end in zip(self.members, [0, *ends[:-1]], ends):
+        for members, columns, start, end in zip(self.members, self.columns, [0, *ends[:-1]], ends):
             if start == end or len(members) == 1:
                 continue
             rows = order[start:end]
             own = states[rows]
-            inner = self._log_softmax(own, self.weights[3][:, members])
+            inner = self._log_softmax(own, self.weights[3][:, columns])
             which = np.searchsorted(members, symbols[rows])
             found[rows] += inner[np.arange(len(rows)), which]
             if slopes is not None:
                 error = np.exp(inner)
                 error[np.arange(len(rows)), which] -= 1
-                slopes[3][:-1, members] += own.T @ error
-                slopes[3][-1, members] += error.sum(0)
-                back[rows] += error @ self.weights[3][:-1, members].T
+                slopes[3][:-1, columns] += own.T @ error
+                slopes[3][-1, columns] += error.sum(0)
+                back[rows] += error @ self.weights[3][:-1, columns].T
         return found, back
 
     def train(self, symbols: np.ndarray, end: int, memory: list[np.ndarray], rate: float) -> None:
@@ -110,7 +117,7 @@ class RecurrentModel:
         for at in range(0, length, WINDOW):
             inputs, targets = before[at:at + WINDOW], after[at:at + WINDOW]
             states, trace = self.steps(state, inputs, (inputs != end).astype(np.float32))
-            slopes = [np.zeros_like(w) for w in self.weights]
+            slopes = [None, *(np.zeros_like(w) for w in self.weights[1:])]
             _, back = self.log_likelihood(states.reshape(-1, HIDDEN), targets.ravel(), slopes)
             back, onward = back.reshape(states.shape), np.zeros_like(state)
             into = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
@@ -126,12 +133,13 @@ class RecurrentModel:
                 into[t, :, 2 * HIDDEN:] = candidate
             flat, order = inputs.ravel(), np.argsort(inputs.ravel(), kind="stable")
             starts = np.flatnonzero(np.append(True, np.diff(flat[order]) != 0))
-            slopes[0][flat[order][starts]] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], starts)
-            for weight, slope, past in zip(self.weights, slopes, memory):
+            slopes[0] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], starts)
+            # Of the input projections only those of symbols in this window move.
+            for weight, slope, past, rows in zip(self.weights, slopes, memory, [flat[order][starts], *[slice(None)] * 3]):
                 slope /= inputs.size
-                past *= 0.99
-                past += 0.01 * slope * slope
-                weight -= rate * slope / (np.sqrt(past) + 1e-5)
+                size = past[rows] * np.float32(0.99) + np.float32(0.01) * slope * slope
+                past[rows] = size
+                weight[rows] -= rate * slope / (np.sqrt(size) + np.float32(1e-5))
             state = states[-1]
 
     def score(self, documents: list[np.ndarray], end: int) -> np.ndarray:

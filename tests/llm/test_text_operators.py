@@ -140,6 +140,14 @@ def test_likelihood_of_odd_texts(spark, odd_docs):
     assert all(r.n_known == r.n_tokens and r.score < 0 and r.base_score < 0 for r in rows)
 
 
+def test_network_tells_apart_all_words_that_occur_often(spark):
+    # Made up for the test: 700 words that occur 60 times each, and 300 that occur once.
+    texts = [" ".join(f"w{i}" for i in range(700)) + f" once{n}" for n in range(60)] + [" ".join(f"x{i}" for i in range(240))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    vocabulary = document_likelihood.vocabulary_of(document_likelihood.count_words(docs))
+    assert vocabulary.rare == 700 and len(vocabulary.words) == 1000
+
+
 def test_aliases_share_a_block_unless_one_is_allowed(spark):
     pages = spark.createDataFrame([(1, "http://x.com/de/1"), (2, "http://y.net/a"), (3, "http://z.net/b"), (4, None),
                                    (5, "http://x.com/fr/2"), (6, "http://www.z.net/b.html?q")], "page_id long, url string")
