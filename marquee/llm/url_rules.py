@@ -52,6 +52,22 @@ def canonical_form(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path))
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """Address without its query that a link on a page leads to; an empty link leads nowhere (null)."""
+    site = F.regexp_extract(page, "(?s)^(.*?://[^/?#]*)", 1)
+    own, path = path_of(page), F.regexp_extract(target, "(?s)^([^?#]*)", 1)
+    folder = F.regexp_extract(own, "(?s)^(.*/)", 1)
+    full = (F.when(path == "", own).when(path.startswith("/"), path)
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path)))
+    # The first step is the empty one before the first slash: ".." never leaves the host.
+    steps = F.aggregate(F.split(full, "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return (F.when(target == "", None).when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(page, "(?s)^(.*?:)//", 1), target))
+            .otherwise(F.concat(site, F.array_join(steps, "/"))))
+
+
 def declared_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Links (a, b) between canonical forms, from canonical-link and redirect tags of the pages themselves."""
     html = F.coalesce(F.col(html_column), F.lit(""))
@@ -61,11 +77,8 @@ def declared_links(pages: DataFrame, url_column: str = "url", html_column: str =
     targets = F.concat(
         F.transform(canonical, lambda t: F.regexp_extract(t, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
         F.transform(refresh, lambda t: F.regexp_extract(t, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
-    own = F.col(url_column)
-    site = F.regexp_extract(own, "(?s)^(.*?://[^/?#]*)", 1)
-    return (pages.select(own.alias("_url"), site.alias("_site"), F.explode(targets).alias("_target"))
-            .select(canonical_form(F.col("_url")).alias("a"), canonical_form(
-                F.when(F.col("_target").startswith("/"), F.concat("_site", "_target")).otherwise(F.col("_target"))).alias("b"))
+    return (pages.select(F.col(url_column).alias("_url"), F.explode(targets).alias("_target"))
+            .select(canonical_form(F.col("_url")).alias("a"), canonical_form(resolved(F.col("_target"), F.col("_url"))).alias("b"))
             .where("a is not null and b is not null and a != b").distinct())
 
 

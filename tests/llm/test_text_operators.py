@@ -159,6 +159,16 @@ def test_aliases_share_a_block_unless_one_is_allowed(spark):
     assert verdicts[1] == "block" and verdicts[2] == verdicts[3] == "allow"
 
 
+def test_declared_links_of_every_form(spark):
+    # Made up for the test.
+    forms = {"http://y.net/a": "y.net/a", "//y.net/b": "y.net/b", "/c": "x.com/c", "d.html": "x.com/de/d", "../e": "x.com/e",
+             "./f?q=/../g": "x.com/de/f", "../../../h": "x.com/h", "?q": None, "": None, "mailto:a": None}
+    for tag in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        pages = spark.createDataFrame([("https://x.com/de/1", tag.format(f)) for f in forms], "url string, html string")
+        links = url_rules.declared_links(pages).collect()
+        assert {(r.a, r.b) for r in links} == {("x.com/de/1", b) for b in forms.values() if b}
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [(1, 0, "user", "First thing."), (1, 1, "user", "Another topic."), (1, 2, "bot", "> first THING\nAnswer one."),
             (1, 3, "bot", ">> First thing.\n> Answer one.\nOn Monday Ann wrote:\nThanks."), (1, 4, "bot", None),
