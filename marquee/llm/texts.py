@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 #: Bytes of text worked on at once in a task; a longer text is a part of its own.
 PART_BYTES = 2_000_000
+#: Letters, digits and all signs beyond ASCII as they are, A-Z lower-cased, every other sign a space.
+_PLAIN = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
+#: Bytes of text in one block of a stated set of items, which every task holds at once.
+BLOCK_BYTES = 1_000_000
 
 
 def parts_of(batches: Iterable[pa.RecordBatch], text: int = 1, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
@@ -37,6 +41,28 @@ def byte_list(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()
 
 
+def plain_text(text: bytes) -> bytes:
+    """A UTF-8 text of the same length with spaces around its words, A-Z lower-cased."""
+    return text.translate(_PLAIN)
+
+
+def item_blocks(items: DataFrame, id_column: str, text_column: str, size: int = BLOCK_BYTES) -> Iterator[list[tuple]]:
+    """A stated set of items as lists of (id, text), each list with about ``size`` bytes of text; one empty list if none.
+
+    Rows come in the order of their ids, and repeated rows once. The driver holds one list at a time.
+    """
+    rows = items.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    block, held = [], 0
+    for row in rows.distinct().orderBy("id", "text").toLocalIterator():
+        text = row.text.encode()
+        if block and held + len(text) > size:
+            yield block
+            block, held = [], 0
+        block.append((row.id, text))
+        held += len(text)
+    yield block
+
+
 def map_texts(docs: DataFrame, id_column: str, text_column: str, schema: str,
               work: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Rows (id, *results) of a function from (id, text) rows to the arrays of the other columns.
