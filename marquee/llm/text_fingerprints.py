@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import Scratch
@@ -17,6 +17,8 @@ from marquee.llm.texts import parts_of, text_list
 from marquee.sources.tables import read_table
 
 BITS = 128
+#: Terms whose votes are counted at once.
+TERMS_AT_ONCE = 1 << 15
 #: Bytes to a term, at every length of text: about a word, or two characters of a script without spaces.
 RUN_BYTES = 6
 SEEDS = (0x9E3779B97F4A7C15, 0x3C6EF372FE94F82A)
@@ -50,10 +52,14 @@ def fingerprint(text: str) -> bytes:
         runs[start::8] = np.frombuffer(plain, "<u8", (len(plain) - start) // 8, start)
     runs &= np.uint64((1 << 8 * RUN_BYTES) - 1)
     terms, counts = np.unique(runs, return_counts=True)
-    hashes = np.column_stack([_mixed(terms, seed) for seed in SEEDS])
-    signs = np.unpackbits(hashes.view(np.uint8), axis=1)
-    weights = (1 + np.log(counts)).astype(np.float32)
-    return np.packbits(weights @ signs > weights.sum() / 2).tobytes()
+    votes, total = np.zeros(BITS), 0.0
+    for at in range(0, len(terms), TERMS_AT_ONCE):
+        some = terms[at:at + TERMS_AT_ONCE]
+        hashes = np.column_stack([_mixed(some, seed) for seed in SEEDS])
+        weights = (1 + np.log(counts[at:at + TERMS_AT_ONCE])).astype(np.float32)
+        votes += weights @ np.unpackbits(hashes.view(np.uint8), axis=1)
+        total += float(weights.sum())
+    return np.packbits(votes > total / 2).tobytes()
 
 
 def likeness(a: bytes, b: bytes) -> float:
@@ -132,16 +138,11 @@ def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: s
     from pyspark.sql.pandas.types import to_arrow_schema
     types = to_arrow_schema(spark.createDataFrame([], schema).schema).types
     placed = _beside_next(docs, ranges)
-    return (placed.repartition("range").sortWithinPartitions("range", "guest", F.desc("place"), "text")
+    return (placed.repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "guest", F.desc("place"), "text")
             .select("range", "guest", "doc_id", "text").mapInArrow(compare, schema)
             .withColumnRenamed("doc_id", id_column))
 
 
-def _half(column: str, number: int) -> Column:
-    """One 64-bit half of a fingerprint in hexadecimal."""
-    return F.conv(F.substring(column, 1 + 16 * number, 16), 16, -10).cast("long")
-
-
 def near_fingerprints(queries: DataFrame, index: DataFrame, distance: int = NEAR_BITS) -> DataFrame:
     """All pairs (query, found, bits) of 128-bit hexadecimal fingerprints that differ in up to ``distance`` bits.
 
@@ -161,20 +162,24 @@ def near_fingerprints(queries: DataFrame, index: DataFrame, distance: int = NEAR
         def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, batch.num_rows, rows):
-                    marks = batch.column(0).slice(at, rows)
-                    bits = np.unpackbits(np.frombuffer(bytes.fromhex("".join(marks.to_pylist())), np.uint8)).reshape(-1, BITS)
+                    marks = np.frombuffer(bytes.fromhex("".join(batch.column(0).slice(at, rows).to_pylist())), np.uint8)
+                    bits = np.unpackbits(marks).reshape(-1, BITS)
                     keys = [number << 48 | (bits[:, start:end] @ (1 << np.arange(end - start)))[:, None] ^ mask
                             for number, (start, end, mask) in enumerate(zip(cuts, cuts[1:], masks))]
                     keys = np.concatenate(keys, axis=1)
-                    who = np.repeat(np.arange(len(keys)), keys.shape[1])
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), marks.take(pa.array(who))], ["key", name])
+                    halves = marks.view(">i8").astype(np.int64).reshape(-1, 2).repeat(keys.shape[1], axis=0)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys.ravel(), halves[:, 0], halves[:, 1])],
+                                                     ["key", f"{name}0", f"{name}1"])
 
         return df.select("fingerprint").where("fingerprint is not null").distinct().mapInArrow(
-            spread, f"key long, {name} string")
-
-    apart = sum((F.bit_count(_half("query", i).bitwiseXOR(_half("found", i))) for i in range(2)), F.lit(0))
-    return (keyed(queries, "query", FLIPS).join(keyed(index, "found", 0), "key").select("query", "found", apart.alias("bits"))
-            .where(F.col("bits") <= distance).distinct())
+            spread, f"key long, {name}0 long, {name}1 long")
+
+    apart = sum((F.bit_count(F.col(f"query{i}").bitwiseXOR(F.col(f"found{i}"))) for i in range(2)), F.lit(0))
+    # The keys compress to a tenth of what they take in memory: Spark would take them for small enough to broadcast.
+    pairs = (keyed(queries, "query", FLIPS).hint("merge").join(keyed(index, "found", 0), "key").withColumn("bits", apart)
+             .where(F.col("bits") <= distance).drop("key").distinct())
+    return pairs.select(*(F.lower(F.concat(*(F.lpad(F.hex(f"{name}{i}"), 16, "0") for i in range(2)))).alias(name)
+                          for name in ("query", "found")), "bits")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
