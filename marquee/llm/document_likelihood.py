@@ -1,9 +1,10 @@
 """Log-likelihood of whole documents under a language model learned from the corpus itself.
 
-Word counts cover every training document. All words that occur often enough to learn from are the
-output of a recurrent network, so its vocabulary grows with the corpus; any other word costs the network's "rare" symbol times the word's share of all rare words. The network
-starts from a small bounded sample, then every task trains a copy on all training documents it reads,
-and the copies are averaged.
+Word counts cover every training document. The commonest words are symbols of a recurrent network of
+their own; every other word falls into one of its buckets, and costs the bucket's probability in its
+context times the word's share of the bucket's counts. So every word is scored in context by its own
+count, while the network stays as small as it is on any corpus. The network starts from a small bounded
+sample, then every task trains a copy on all training documents it reads, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,9 @@ from marquee.llm.texts import byte_list, parts_of
 from marquee.sources.tables import read_table
 
 END = b"\n"  # the end of a document as a token; no word holds white space
-#: The network tells apart all words that occur so often, and in a small corpus at least so many words.
-OUTPUT_COUNT, LEAST_OUTPUT_WORDS = 50, 500
-#: Words whose counts every task holds, beside those of the network; counts of others are joined.
+#: The network's symbols: so many of the commonest words, and so many buckets for all others.
+OWN_WORDS, BUCKETS = 2048, 2048
+#: Words whose counts every task holds; counts of others are joined.
 KNOWN_WORDS = 200_000
 #: Documents the network starts from, and the words a task counts before it hands them on.
 FIRST_DOCUMENTS, FIRST_CHARS, COUNTED_WORDS = 1500, 20_000, 400_000
@@ -43,12 +45,14 @@ class Vocabulary(NamedTuple):
     counts: np.ndarray
     tokens: int
     distinct: int
-    rare: int  # network symbol of every word beyond the output words
+    own: int  # words with a network symbol of their own; the buckets' symbols follow
+    bucket_tokens: np.ndarray  # training tokens of each bucket
+    bucket_words: np.ndarray  # distinct words of each bucket
 
     @property
     def end(self) -> int:
         """Network symbol of a document's end."""
-        return self.rare + 1
+        return self.own + BUCKETS
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -77,7 +81,7 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
-    """The commonest words of a table of counts, KNOWN_WORDS at most beside the network's; words of equal count enter together."""
+    """The commonest words of a table of counts, KNOWN_WORDS at most; words of equal count enter together."""
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
     # Counts to three digits: a few thousand steps, however large the corpus.
     digits = F.pow(F.lit(10.0), F.greatest(F.floor(F.log10("n")) - 2, F.lit(0)))
@@ -85,19 +89,29 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
     least, words = None, 0
     for step in sorted(steps, reverse=True):
         words += step["count"]
-        if words > KNOWN_WORDS + 1 and step.least < OUTPUT_COUNT:
+        if words > KNOWN_WORDS + 1:
             break
         least = step.least
     common = counts.where((F.col("word") != F.lit(END)) & (F.col("n") >= F.lit(least).cast("long")))
     top = common.toPandas().sort_values(["n", "word"], ascending=[False, True])
-    output = max(int((top.n >= OUTPUT_COUNT).sum()), min(LEAST_OUTPUT_WORDS, len(top)))
-    return Vocabulary({bytes(w): i for i, w in enumerate(top.word)}, top.n.to_numpy(np.int64), total.tokens or 0,
-                      total.distinct, output)
-
-
-def _symbols(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
-    """Network symbols of a document's word numbers, closed by the end."""
-    return np.append(np.minimum(ids, vocabulary.rare), vocabulary.end)
+    words, known = [bytes(w) for w in top.word], top.n.to_numpy(np.int64)
+    own = min(OWN_WORDS, len(words))
+    sums = np.zeros((2, BUCKETS), np.int64)
+    bucket = (F.crc32("word") % BUCKETS).cast("int")
+    for row in counts.where(F.col("word") != F.lit(END)).groupBy(bucket.alias("bucket")).agg(
+            F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        sums[:, row.bucket] = row.n, row.words
+    for word, n in zip(words[:own], known):
+        sums[:, crc32(word) % BUCKETS] -= (n, 1)
+    return Vocabulary({w: i for i, w in enumerate(words)}, known, total.tokens or 0, total.distinct, own, *sums)
+
+
+def _symbols(vocabulary: Vocabulary, words: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Network symbols of a document's words, closed by the end."""
+    symbols = np.append(ids, vocabulary.end)
+    others = np.flatnonzero(ids >= vocabulary.own)
+    symbols[others] = [vocabulary.own + crc32(words[i]) % BUCKETS for i in others.tolist()]
+    return symbols
 
 
 def _numbered(vocabulary: Vocabulary, text: bytes) -> tuple[list[bytes], np.ndarray]:
@@ -109,13 +123,12 @@ def _numbered(vocabulary: Vocabulary, text: bytes) -> tuple[list[bytes], np.ndar
 def train_network(docs: DataFrame, vocabulary: Vocabulary, ends: int, text_column: str = "text") -> RecurrentModel:
     """Network trained on all given documents; ``ends`` is how many there are."""
     spark = docs.sparkSession
-    counts = np.append(vocabulary.counts[:vocabulary.rare], [max(0, vocabulary.tokens - ends - int(
-        vocabulary.counts[:vocabulary.rare].sum())), ends])
+    counts = np.concatenate([vocabulary.counts[:vocabulary.own], vocabulary.bucket_tokens, [ends]])
     first = RecurrentModel(frequency_classes(counts, max(round(len(counts) ** 0.5 / 2), 8)), counts)
     memory = [np.full_like(w, 1e-7) for w in first.weights]
     sample = (docs.select(F.xxhash64(text_column).alias("_order"), F.col(text_column).alias("_text"))
               .where(F.length("_text") <= FIRST_CHARS).orderBy("_order").limit(FIRST_DOCUMENTS).collect())
-    stream = [_symbols(vocabulary, _numbered(vocabulary, r["_text"].encode())[1]) for r in sample]
+    stream = [_symbols(vocabulary, *_numbered(vocabulary, r["_text"].encode())) for r in sample]
     if not stream:
         return first
     for _ in range(2):
@@ -127,7 +140,7 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, ends: int, text_colum
         own = RecurrentModel(start.classes, np.zeros(len(start.classes)), weights=[w.copy() for w in start.weights])
         past, seen = [p.copy() for p in past], 0
         for part in parts_of(batches, 0):
-            stream = np.concatenate([_symbols(words, _numbered(words, t)[1]) for t in byte_list(part.column(0))])
+            stream = np.concatenate([_symbols(words, *_numbered(words, t)) for t in byte_list(part.column(0))])
             own.train(stream, words.end, past, RATE)
             seen += len(stream)
         if seen:
@@ -155,23 +168,24 @@ def _score_tasks(docs: DataFrame, model: Broadcast, id_column: str, text_column:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, network, ends = model.value
-        size, rare = len(vocabulary.words), vocabulary.rare
+        size, own = len(vocabulary.words), vocabulary.own
         # log10(count + 1); a word beyond the vocabulary adds its own once its count is joined.
         logs = np.log10(np.append(vocabulary.counts + 1.0, 1.0))
         whole = np.log10(vocabulary.tokens + vocabulary.distinct + 1)
-        common = int(vocabulary.counts[:rare].sum()) + rare + (ends + 1 if ends else 0)
-        tail = np.log10(max(vocabulary.tokens + vocabulary.distinct + 1 - common, 1))
+        # A word's share of its bucket, in which an unknown word counts once.
+        buckets = np.log10(vocabulary.bucket_tokens + vocabulary.bucket_words + 1.0)
         key = TaskContext.get().partitionId() << 33
         for part in parts_of(batches, size=SCORED_BYTES):
             coded = [_numbered(vocabulary, t) for t in byte_list(part.column(1))]
-            found = network.score([_symbols(vocabulary, ids) for _, ids in coded], vocabulary.end) / np.log(10)
+            streams = [_symbols(vocabulary, words, ids) for words, ids in coded]
+            found = network.score(streams, vocabulary.end) / np.log(10)
             rows = []
-            for (words, ids), likelihood in zip(coded, found.tolist()):
+            for (words, ids), symbols, likelihood in zip(coded, streams, found.tolist()):
                 unlisted = np.flatnonzero(ids == size)
                 base = logs[ids].sum() + np.log10(ends + 1.0) - whole * (len(ids) + 1)
-                rest = ids >= rare
+                others = np.flatnonzero(ids >= own)
                 rows.append((key, len(ids) + 1, len(ids) - len(unlisted) + (ends > 0), base,
-                             likelihood + logs[ids[rest]].sum() - tail * int(rest.sum()), [words[i] for i in unlisted]))
+                             likelihood + (logs[ids[others]] - buckets[symbols[others] - own]).sum(), [words[i] for i in unlisted]))
                 key += 1
             columns = list(zip(*rows))
             columns.insert(1, None)

@@ -110,9 +110,11 @@ class RecurrentModel:
         and starts afresh with each document. ``memory`` keeps the size of past slopes per weight.
         """
         lanes = max(1, min(LANES, len(symbols) // WINDOW))
-        length = len(symbols) // lanes
-        after = symbols[:lanes * length].reshape(lanes, length).T
-        before = np.vstack([np.full((1, lanes), end), after[:-1]])
+        length = -(-len(symbols) // lanes)
+        # Lanes start so that together they cover every symbol; neighbours may share one.
+        starts = np.arange(lanes) * (len(symbols) - length) // max(lanes - 1, 1)
+        after = symbols[starts + np.arange(length)[:, None]]
+        before = np.vstack([np.where(starts > 0, symbols[starts - 1], end), after[:-1]])
         state = np.zeros((lanes, HIDDEN), np.float32)
         for at in range(0, length, WINDOW):
             inputs, targets = before[at:at + WINDOW], after[at:at + WINDOW]
