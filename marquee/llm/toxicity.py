@@ -23,24 +23,36 @@ BUCKETS = 1 << 15
 EMBEDDING = 12
 WIDTHS = (1, 2, 3)
 FILTERS = 6
-#: A word's embedding is the sum of those of its first 6 and first 8 bytes, so that endings matter little.
-STEMS = (6, 8)
-#: Labelled documents the classifier is fitted on at most, half of them toxic where there are enough,
-#: their longest text in characters, and the share of them kept to choose thresholds.
+#: A word's embedding is the sum of those of its first 6 bytes, its first 8 and all of it.
+STEMS = (6, 8, None)
+#: Bytes of the longest word taken as one. Longer ones, as in scripts without spaces, are cut into pieces
+#: of half that size, each overlapping half of the next.
+LONGEST_WORD = 24
+#: Labelled documents the classifier is fitted on at most, half of them toxic where there are enough, and
+#: the share of them kept to choose thresholds.
 SAMPLE = 3000
-SAMPLE_CHARS = 50_000
 CALIBRATION = 0.2
 EPOCHS = 15
 #: Letters and digits as they are, every other ASCII sign a space.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def buckets(text: bytes) -> np.ndarray:
-    """Buckets (stem, word) of a UTF-8 text's words, with end marks around them; bucket 0 is the mark."""
+def words_of(text: bytes) -> list[bytes]:
+    """Words of a UTF-8 text in lower case, long ones in overlapping pieces that leave nothing out."""
     words = text.lower().translate(_PLAIN).split()
-    coded = np.zeros((len(STEMS), len(words) + len(WIDTHS)), np.int64)
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    size = LONGEST_WORD // 2
+    return [piece for word in words for piece in (
+        [word] if len(word) <= LONGEST_WORD else [word[i:i + size] for i in range(0, len(word) - size // 2, size // 2)])]
+
+
+def buckets(text: bytes) -> np.ndarray:
+    """Buckets (stem, word) of a text's words, with end marks around them; bucket 0 is the mark."""
+    words = words_of(text)
+    coded = np.zeros((len(STEMS), len(words) + len(WIDTHS)), np.int32)
     for row, size in zip(coded, STEMS):
-        row[1:len(words) + 1] = np.array([crc32(w[:size], size) for w in words], np.int64) % (BUCKETS - 1) + 1
+        row[1:len(words) + 1] = np.array([crc32(w[:size], size or 0) for w in words], np.int64) % (BUCKETS - 1) + 1
     return coded
 
 
@@ -145,8 +157,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tu
     order = F.xxhash64(F.col("doc_id").cast("string"))
     halves = [known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(sample // 2) for label in (0, 1)]
     chosen = halves[0].unionByName(halves[1])
-    rows = sorted(docs.select("doc_id", "lang", "text").where(
-        F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS).join(F.broadcast(chosen), "doc_id").collect(),
+    rows = sorted(docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").collect(),
                   key=lambda r: (crc32(str(r.doc_id).encode()), str(r.text)))
     texts, marks = [(r.text or "").encode() for r in rows], np.array([r.toxic for r in rows], int)
     held = int(len(rows) * CALIBRATION)

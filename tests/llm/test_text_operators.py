@@ -1,5 +1,6 @@
 """Text operators against their libraries and brute force, on small rows made up for the tests."""
 
+import math
 import os
 import random
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from marquee.llm import (anchors, document_likelihood, packing, piece_coding, quality_rules, quotations, simhash_dedup,
+from marquee.llm import (anchors, document_likelihood, packing, piece_coding, quality_rules, quotations, recurrent_lm, simhash_dedup,
                          text_fingerprints, token_counts, toxicity, url_rules)
 from marquee.llm.components import connected_components
 from marquee.llm.texts import vocabulary_file
@@ -134,18 +135,71 @@ def test_toxicity_learns_marked_words():
     assert scores[1] > 0.5 > scores[2] and 0 <= scores[0] <= 1
 
 
+def test_toxicity_reads_words_to_their_ends():
+    # Made up for the test: words that differ in their last letters only, alone and inside a text without spaces.
+    for text in (b"counterrevolution", "漢字".encode() * 40):
+        words = toxicity.words_of(text + b"ary")
+        assert (toxicity.buckets(text + b"ary") != toxicity.buckets(text + b"ist")).any()
+        assert b"".join(w if i == 0 else w[toxicity.LONGEST_WORD // 4:] for i, w in enumerate(words)) == text + b"ary"
+
+
+def test_toxicity_scores_equal_a_plain_convolution():
+    # Made up for the test: an untrained model, and texts shorter than the widest filter.
+    model = toxicity.train([], [])
+    texts = [b"", b"one", "zwei drei \u00e4ndern".encode(), b"a b c d e f g " * 50]
+    for text, score in zip(texts, model.scores(texts)):
+        vectors, best = model.embedding[toxicity.buckets(text)].sum(0), []
+        for bank in model.filters:
+            places = range(len(vectors) - bank.shape[1] + 1)
+            best += [max((vectors[p:p + bank.shape[1]] * one).sum() for p in places) for one in bank]
+        assert score == pytest.approx(model.probability(np.array(best)), abs=1e-5)
+
+
 def test_likelihood_of_odd_texts(spark, odd_docs):
     rows = document_likelihood.score_documents(odd_docs, odd_docs).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len((t or "").encode().split()) + 1 for i, t in enumerate(ODD)}
     assert all(r.n_known == r.n_tokens and r.score < 0 and r.base_score < 0 for r in rows)
 
 
-def test_network_tells_apart_all_words_that_occur_often(spark):
-    # Made up for the test: 700 words that occur 60 times each, and 300 that occur once.
-    texts = [" ".join(f"w{i}" for i in range(700)) + f" once{n}" for n in range(60)] + [" ".join(f"x{i}" for i in range(240))]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    vocabulary = document_likelihood.vocabulary_of(document_likelihood.count_words(docs))
-    assert vocabulary.rare == 700 and len(vocabulary.words) == 1000
+def test_likelihood_equals_plain_sums(spark, monkeypatch):
+    # Made up for the test: few words of their own, so that most fall into buckets; held-out texts with unknown words.
+    monkeypatch.setattr(document_likelihood, "KNOWN_WORDS", 60)
+    monkeypatch.setattr(document_likelihood, "OWN_WORDS", 20)
+    rng = random.Random(9)
+    words = [f"W{i}" for i in range(400)]
+    texts = [" ".join(words[int(rng.expovariate(0.02)) % 400] for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    other = [None, "", "w1 unknown W2\u00a0w3 unknown", "never seen", texts[0] + " " + "w7 " * 200_000]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    counts = Counter(w for t in texts for w in [*t.lower().split(" "), "\n"] if w)
+    total = math.log10(counts.total() + len(counts) + 1)
+    for row in document_likelihood.score_documents(frame(other), frame(texts)).collect():
+        own = [*(other[row.doc_id] or "").lower().replace("\u00a0", "_").split(), "\n"]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(w in counts for w in own), counts.total())
+        assert row.base_score == pytest.approx(sum(math.log10(counts[w] + 1) - total for w in own))
+        assert row.score < 0
+
+
+def test_probabilities_of_all_next_words_add_up(spark):
+    # Made up for the test: after training on these texts, the chances of every first word, an unknown one and the end.
+    docs = spark.createDataFrame([("a b c",), ("b c d",), ("e",)] * 40, "text string")
+    alone = spark.createDataFrame([(0, "")], "doc_id int, text string")
+    counts = document_likelihood.count_words(docs)
+    vocabulary = document_likelihood.vocabulary_of(counts)
+    model = document_likelihood.train_network(docs, vocabulary, 120)
+    symbols = np.arange(vocabulary.end + 1)
+    state, _ = model.steps(np.zeros((1, 16), np.float32), np.array([[vocabulary.end]]))
+    found, _ = model.log_likelihood(np.repeat(state[0], len(symbols), 0), symbols)
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-3)
+    assert document_likelihood.score_documents(alone, docs).first().score == pytest.approx(found[-1] / np.log(10), abs=0.3)
+
+
+def test_training_reads_every_symbol():
+    # Made up for the test: one lane more than fits evenly.
+    seen = []
+    model = recurrent_lm.RecurrentModel(np.zeros(3000, int), np.ones(3000))
+    model.log_likelihood = lambda states, symbols, slopes: (seen.extend(symbols.tolist()), np.zeros_like(states))
+    model.train(np.arange(2999), 2999, [np.zeros_like(w) for w in model.weights], 0.01)
+    assert set(seen) == set(range(2999))
 
 
 def test_aliases_share_a_block_unless_one_is_allowed(spark):
