@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from marquee.llm.quality_stats import let
 from marquee.llm.storage import Scratch
 
-MARKS = r"^[ \t]*((?:>[ \t]*)*)"
-#: Lines that mail programs put above a quotation.
-INTRODUCTION = r"(?i)^[ \t]*(on .{0,200} wrote|.{0,80} (wrote|schrieb|a écrit|escribió))[ \t]*:[ \t]*$"
+MARKS = r"^[ \t]*((?:>[ \t]*)+)"
+#: The line that mail programs put above a quotation, at the end of the text before it.
+INTRODUCTION = r"(?i)(?:^|\n)[ \t]*(?:on [^\n]{0,200} wrote|[^\n]{0,80} (?:wrote|schrieb|a écrit|escribió))[ \t]*:\s*\z"
 
 
 def passages(text: Column) -> Column:
@@ -98,8 +98,8 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     A message replies to the source of its first outermost quotation that has one, and otherwise to
     nothing: it opens a thread, named by its turn. Rows are sorted by conversation, thread and turn,
     which puts every reply after what it answers. Of repeated rows of a turn the smallest (role, text)
-    stays; rows without conv_id or turn are left out; a null text counts as empty. Other columns are
-    not read.
+    stays; rows without conv_id or turn are left out; a null text counts as empty. Lines of a message's own
+    keep their indentation, and line ends become line feeds. Other columns are not read.
     """
     single = Scratch("messages").keep(
         messages.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn")
@@ -109,8 +109,10 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
         F.min(F.when(F.col("source_turn").isNotNull(), F.struct("level", "place", "source_turn")))["source_turn"].alias("reply_to"),
         F.count("*").alias("n_quotes"))
     threads = with_threads(single.select("conv_id", "turn").join(replies, ["conv_id", "turn"], "left"))
-    own = F.array_join(F.filter("parts", lambda p: p["level"] == 0)["text"], "\n")
-    words = F.filter(F.split(own, "\n"), lambda line: ~line.rlike(INTRODUCTION))
+    own = F.array_join(F.transform("parts", lambda part, i: F.when(part["level"] == 0, F.when(
+        i < F.size("parts") - 1, F.regexp_replace(part["text"], INTRODUCTION, "")).otherwise(part["text"]))), "\n")
+    # Blank lines around a removed quotation go; a message that quotes nothing stays as it is.
+    text = F.when(F.size("parts") > 1, F.regexp_replace(own, r"\A(?:[ \t]*\n)+|\s+\z", "")).otherwise(own)
     return single.join(threads, ["conv_id", "turn"]).orderBy("conv_id", "thread", "turn").select(
         "conv_id", "thread", "turn", "depth", "reply_to", "role",
-        F.btrim(F.array_join(words, "\n"), F.lit(" \t\r\n")).alias("text"), F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"))
+        text.alias("text"), F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"))
