@@ -1,8 +1,8 @@
 """Block and allow decisions for web pages that hold for all addresses of a page.
 
-Addresses are the same page when they have the same canonical form, or when a redirect or a declared
-canonical link leads from one to the other. Connected components over those links carry a block to
-every alias that no rule names, unless an alias is explicitly allowed.
+Addresses, their canonical forms, and redirects and declared canonical links between those make up a
+graph, and each of its connected components is one page. A block so reaches every alias that no rule
+names, unless an alias is explicitly allowed.
 """
 
 from __future__ import annotations
@@ -92,17 +92,17 @@ def judge_addresses(pages: DataFrame, links: DataFrame, rules: list[tuple[str, s
     and are allowed. Every input row gives one row.
     """
     url = F.col(url_column).cast("string")
-    judged = (pages.select(F.col(id_column), host_of(url).alias("host"), path_of(url).alias("path"), canonical_form(url).alias("_form"))
+    judged = (pages.select(F.col(id_column), url.alias("_url"), host_of(url).alias("host"), path_of(url).alias("path"))
               .withColumn("_own", matching_rule(F.col("host"), F.col("path"), rules)))
-    groups = connected_components(links)
-    forms = (judged.where("_form is not null").groupBy("_form")
-             .agg(F.max(F.col("_own.verdict") == "allow").alias("allowed"), F.max(F.col("_own.verdict") == "block").alias("blocked"))
-             .join(groups, F.col("_form") == F.col("node"), "left")
-             .select("_form", F.coalesce("component", "_form").alias("_group"), "allowed", "blocked"))
-    decided = forms.groupBy("_group").agg(F.max("allowed").alias("allowed"), F.max("blocked").alias("blocked"))
-    barred = (forms.select("_form", "_group").join(decided.where("blocked and not coalesce(allowed, false)"), "_group")
-              .select(F.col("_form").alias("_barred")))
-    return judged.join(barred, F.col("_form") == F.col("_barred"), "left").select(
+    votes = judged.groupBy("_url").agg(F.max(F.col("_own.verdict") == "allow").alias("allowed"),
+                                       F.max(F.col("_own.verdict") == "block").alias("blocked"))
+    # An address has "://" and a canonical form has not, so the two never mix.
+    spellings = votes.select(F.col("_url").alias("a"), canonical_form(F.col("_url")).alias("b")).where("b is not null")
+    aliases = votes.join(connected_components(spellings.unionByName(links.select("a", "b"))), F.col("_url") == F.col("node"))
+    decided = aliases.groupBy("component").agg(F.max("allowed").alias("allowed"), F.max("blocked").alias("blocked"))
+    barred = (aliases.select("_url", "component").join(decided.where("blocked and not coalesce(allowed, false)"), "component")
+              .select(F.col("_url").alias("_barred")))
+    return judged.join(barred, F.col("_url") == F.col("_barred"), "left").select(
         id_column, "host", "path", F.col("_own.rule").alias("rule"),
         F.coalesce("_own.verdict", F.when(F.col("_barred").isNotNull(), "block").otherwise("allow")).alias("verdict"),
         (F.col("_own").isNull() & F.col("_barred").isNotNull()).alias("by_alias"))
