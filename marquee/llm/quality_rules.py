@@ -62,7 +62,9 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base checks and every rule learned from the folder's labels, unchanged."""
     rules = learn_rules(docs, read_table(spark, folder, "labels"))
-    return judge_quality(docs, rules).where("not _failed and _rule = 0").select(docs.columns)
+    # The whole document is one column meanwhile, so its own columns may have any name.
+    whole = docs.select(F.struct("*").alias("_whole"), "text")
+    return judge_quality(whole, rules).where("not _failed and _rule = 0").select("_whole.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

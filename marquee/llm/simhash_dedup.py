@@ -69,14 +69,17 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int =
 
 
 def first_of_each_group(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MOST_BITS) -> DataFrame:
-    """Documents without near duplicates: of each group the one with the smallest doc_id stays, unchanged.
+    """Documents without near duplicates: of each group one stays, unchanged.
 
-    Of repeated rows with that id one stays. Documents without an id cannot be told apart and all stay.
+    It is the one with the smallest doc_id; documents without an id come last. Different texts that share
+    an id are different documents, and repeated rows are one.
     """
-    known = docs.where("doc_id is not null")
-    groups = near_duplicates(known, width, distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return known.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    name = "_document"
+    while name in docs.columns:
+        name += "_"
+    known = docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    firsts = near_duplicates(known, width, distance, name).where(F.col(name) == F.col("component_id")).select(name).distinct()
+    return known.join(firsts, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,24 @@ def test_near_duplicates_of_odd_texts(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == len(set(found.values()))
 
 
+def test_unrelated_documents_with_one_id_both_stay(spark):
+    # Made up for the test: a shared id, repeated rows, and copies without an id.
+    one, two = " ".join(f"a{i}" for i in range(50)), " ".join(f"b{i}" for i in range(50))
+    rows = [(1, one), (1, two), (1, two), (2, one), (None, two), (None, "c d e f g"), (None, "c d e f g")]
+    kept = simhash_dedup.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({(1, one), (1, two), (None, "c d e f g")}, key=str)
+
+
+def test_quality_filter_keeps_columns_of_any_name(spark, tmp_path):
+    # Made up for the test: input columns named like the operator's own.
+    text = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "s", 5, True), (2, "short", "t", 6, False)],
+                                 "doc_id long, text string, _stats string, _rule int, _failed boolean")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = quality_rules.good_documents(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, text, "s", 5, True)]
+
+
 def test_packing_places_every_id_once(spark, odd_docs):
     vocabulary = vocabulary_file(spark, "byte_bpe_50k.json")
     rows = packing.pack_documents(odd_docs, vocabulary, window=64).toPandas()
@@ -225,7 +243,7 @@ def test_declared_links_of_every_form(spark):
 
 def test_replies_follow_what_they_quote(spark):
     rows = [(1, 0, "user", "First thing."), (1, 1, "user", "Another topic."), (1, 2, "bot", "> first THING\nAnswer one."),
-            (1, 3, "bot", ">> First thing.\n> Answer one.\nOn Monday Ann wrote:\nThanks."), (1, 4, "bot", None),
+            (1, 3, "bot", "On Monday Ann wrote:\n>> First thing.\n> Answer one.\nThanks."), (1, 4, "bot", None),
             (1, 4, "bot", None), (None, 1, "bot", "lost")]  # made up for the test
     found = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
     assert [(r.thread, r.turn, r.depth, r.reply_to, r.text) for r in found.collect()] == [
@@ -233,6 +251,14 @@ def test_replies_follow_what_they_quote(spark):
         (1, 1, 0, None, "Another topic."), (4, 4, 0, None, "")]
 
 
+def test_unquoted_text_stays_as_it_is(spark):
+    # Made up for the test: code, and a line that only looks like the start of a quotation.
+    own = ["  def f():\n      return 1\n", "The author wrote:\nStay calm.", "> Stay calm.\n\n    code()\nAnn wrote:"]
+    rows = [(1, i, "user", t) for i, t in enumerate(own)]
+    found = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: r.text for r in found} == {0: own[0], 1: own[1], 2: "    code()\nAnn wrote:"}
+
+
 def test_replies_find_messages_they_quote_in_part(spark):
     # Made up for the test: two of three paragraphs, two of four lines, and a line that an earlier message has too.
     rows = [(1, 0, "user", "One.\n\nTwo.\n\nThree."), (1, 1, "user", "Alpha\nBeta\nGamma\nDelta"),
