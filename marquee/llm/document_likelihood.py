@@ -126,8 +126,11 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, ends: int, text_colum
     counts = np.concatenate([vocabulary.counts[:vocabulary.own], vocabulary.bucket_tokens, [ends]])
     first = RecurrentModel(frequency_classes(counts, max(round(len(counts) ** 0.5 / 2), 8)), counts)
     memory = [np.full_like(w, 1e-7) for w in first.weights]
+    # Every task sends its share of the sample only: about twice the documents wanted, however many there are.
+    share = min(1.0, 2 * FIRST_DOCUMENTS / max(ends, 1))
     sample = (docs.select(F.xxhash64(text_column).alias("_order"), F.col(text_column).alias("_text"))
-              .where(F.length("_text") <= FIRST_CHARS).orderBy("_order").limit(FIRST_DOCUMENTS).collect())
+              .where((F.length("_text") <= FIRST_CHARS) & (F.col("_order") <= min(int(share * 2**64) - 2**63, 2**63 - 1)))
+              .orderBy("_order").limit(FIRST_DOCUMENTS).collect())
     stream = [_symbols(vocabulary, *_numbered(vocabulary, r["_text"].encode())) for r in sample]
     if not stream:
         return first

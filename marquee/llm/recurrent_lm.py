@@ -31,15 +31,18 @@ class RecurrentModel:
 
     def __init__(self, classes: np.ndarray, counts: np.ndarray, seed: int = 0, weights: list[np.ndarray] | None = None):
         self.classes = classes
-        self.members = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
-        # A slice reads the weights of neighbouring symbols in place.
-        self.columns = [slice(m[0], m[-1] + 1) if m[-1] - m[0] < len(m) else m for m in self.members]
+        # Output columns stand in order of classes, so that each class is a slice.
+        order = np.argsort(classes, kind="stable")
+        self.places = np.empty_like(order)
+        self.places[order] = np.arange(len(order))
+        self.ends = np.cumsum(np.bincount(classes))
+        self.starts = np.append(0, self.ends[:-1])
         if weights is None:
             rng, size = np.random.default_rng(seed), len(classes)
             weights = [rng.normal(0, 0.1, (size, 3 * HIDDEN)), rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
-                       rng.normal(0, 0.05, (HIDDEN + 1, len(self.members))), rng.normal(0, 0.05, (HIDDEN + 1, size))]
+                       rng.normal(0, 0.05, (HIDDEN + 1, len(self.ends))), rng.normal(0, 0.05, (HIDDEN + 1, size))]
             weights[2][-1] = np.log(np.bincount(classes, counts + 1.0))
-            weights[3][-1] = np.log(counts + 1.0)
+            weights[3][-1] = np.log(counts[order] + 1.0)
         self.weights = [w.astype(np.float32) for w in weights]
 
     def steps(self, state: np.ndarray, before: np.ndarray, fresh: np.ndarray | None = None):
@@ -64,11 +67,21 @@ class RecurrentModel:
             states[t] = state
         return states, trace
 
-    def _log_softmax(self, states: np.ndarray, layer: np.ndarray) -> np.ndarray:
-        signal = states @ layer[:-1] + layer[-1]
+    def _picked(self, states: np.ndarray, layer: np.ndarray, which: np.ndarray, errors: bool):
+        """Log-probability of one output in each state, and if wanted the slope of its loss by every output's signal."""
+        signal = states @ layer[:-1]
+        signal += layer[-1]
         np.minimum(signal, 80, out=signal)  # keeps the exponential finite
-        signal -= np.log(np.exp(signal) @ np.ones((signal.shape[1], 1), np.float32))
-        return signal
+        at = np.arange(len(which)), which
+        found = signal[at]
+        np.exp(signal, out=signal)
+        total = signal @ np.ones(signal.shape[1], np.float32)
+        found -= np.log(total)
+        if not errors:
+            return found, None
+        signal /= total[:, None]
+        signal[at] -= 1
+        return found, signal
 
     def log_likelihood(self, states: np.ndarray, symbols: np.ndarray, slopes: list | None = None):
         """Natural log-probability of each symbol in its state; adds output slopes to ``slopes`` if given.
@@ -76,28 +89,23 @@ class RecurrentModel:
         With slopes it also returns the slope of the summed loss by each state.
         """
         picked = self.classes[symbols]
-        classes = self._log_softmax(states, self.weights[2])
-        found = classes[np.arange(len(symbols)), picked]
+        found, error = self._picked(states, self.weights[2], picked, slopes is not None)
         order = np.argsort(picked, kind="stable")
-        ends = np.cumsum(np.bincount(picked, minlength=len(self.members)))
+        ends = np.cumsum(np.bincount(picked, minlength=len(self.ends)))
+        places = self.places[symbols] - self.starts[picked]
         back = None
         if slopes is not None:
-            error = np.exp(classes)
-            error[np.arange(len(symbols)), picked] -= 1
             slopes[2][:-1] += states.T @ error
             slopes[2][-1] += error.sum(0)
             back = error @ self.weights[2][:-1].T
-        for members, columns, start, end in zip(self.members, self.columns, [0, *ends[:-1]], ends):
-            if start == end or len(members) == 1:
+        for first, last, start, end in zip(self.starts, self.ends, [0, *ends[:-1]], ends):
+            if start == end or last - first == 1:
                 continue
-            rows = order[start:end]
+            rows, columns = order[start:end], slice(first, last)
             own = states[rows]
-            inner = self._log_softmax(own, self.weights[3][:, columns])
-            which = np.searchsorted(members, symbols[rows])
-            found[rows] += inner[np.arange(len(rows)), which]
+            inner, error = self._picked(own, self.weights[3][:, columns], places[rows], slopes is not None)
+            found[rows] += inner
             if slopes is not None:
-                error = np.exp(inner)
-                error[np.arange(len(rows)), which] -= 1
                 slopes[3][:-1, columns] += own.T @ error
                 slopes[3][-1, columns] += error.sum(0)
                 back[rows] += error @ self.weights[3][:-1, columns].T
