@@ -19,27 +19,30 @@ def snapshot_date(instant: Column) -> Column:
     return tuesday_of_week(F.to_date(instant))
 
 
-ISO_DURATION = r"^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$"
+ISO_DURATION = r"\AP(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?\z"
 
 
 def _part(duration: Column, group: int) -> Column:
-    return F.coalesce(F.regexp_extract(duration, ISO_DURATION, group).try_cast("bigint"), F.lit(0).cast("bigint"))
+    digits = F.regexp_extract(duration, ISO_DURATION, group)
+    return F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
 
 
 def duration_parts(duration: Column) -> dict[str, Column]:
     """Hours (days folded in), minutes, seconds, HH:MM:SS text and total seconds of an ISO-8601 duration.
 
-    Missing parts are 0 and nothing carries over; a null or malformed duration gives nulls.
+    Missing parts are 0 and nothing carries over; a null or malformed duration gives nulls, and so
+    does one whose parts or total exceed 64 bits.
     The text pads each part to two digits without ever cutting a longer one.
     """
-    ok = duration.rlike(ISO_DURATION)
     days, h, m, s = (_part(duration, g) for g in (1, 2, 3, 4))
-    hours = days * 24 + h
+    hours = F.try_add(F.try_multiply(days, F.lit(24)), h)
+    total = F.try_add(F.try_add(F.try_multiply(hours, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
+    ok = duration.rlike(ISO_DURATION) & total.isNotNull()
     parts = {
         "hours": F.when(ok, hours),
         "minutes": F.when(ok, m),
         "seconds": F.when(ok, s),
         "overall_time": F.when(ok, F.format_string("%02d:%02d:%02d", hours, m, s)),
-        "duration_seconds": F.when(ok, hours * 3600 + m * 60 + s),
+        "duration_seconds": F.when(ok, total),
     }
     return parts

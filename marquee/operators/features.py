@@ -49,12 +49,14 @@ def apply_tfidf(docs: DataFrame, vocab: DataFrame, stop_words: Sequence[str] = E
                 counts: DataFrame | None = None) -> DataFrame:
     """Unit-length weights ``(kind, id, term, weight)``; terms outside the vocabulary are ignored.
 
-    The norm is a window per document, bounded by the document's distinct terms.
+    The norm is a window per document, bounded by the document's distinct terms. It adds up in the order
+    of terms, so that a weight does not depend on the order in which rows arrive.
     """
     counts = counts if counts is not None else term_counts(docs, stop_words)
     counts = counts.join(vocab.select("kind", "term", "idf"), on=["kind", "term"])
     raw = counts.withColumn("raw", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("kind", "id")))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(
+        Window.partitionBy("kind", "id").orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     return raw.select("kind", "id", "term", (F.col("raw") / norm).alias("weight"))
 
 
@@ -92,10 +94,10 @@ def hybrid_vectors(weights: DataFrame, zscores: DataFrame) -> DataFrame:
 
     ``zscores`` has one row per series ``(id, z_episodes, z_seasons)``; both dimensions are
     kept even when 0, and no renormalisation happens. A text term spelled like a reserved term
-    is left out so the two count dimensions never collide with text.
+    gets the prefix ``text:``, which no token can hold, and stays a dimension of its own.
     """
-    text = (weights.filter(~F.col("term").isin(EPISODES_TERM, SEASONS_TERM))
-                   .select("id", "term", F.col("weight").alias("value")))
+    term = F.when(F.col("term").isin(EPISODES_TERM, SEASONS_TERM), F.concat(F.lit("text:"), "term")).otherwise(F.col("term"))
+    text = weights.select("id", term.alias("term"), F.col("weight").alias("value"))
     counts = zscores.select("id", F.explode(F.array(
         F.struct(F.lit(EPISODES_TERM).alias("term"), F.col("z_episodes").alias("value")),
         F.struct(F.lit(SEASONS_TERM).alias("term"), F.col("z_seasons").alias("value")))).alias("d"))

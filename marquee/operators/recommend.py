@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import join_names
 from marquee.operators import features as feat
+from marquee.operators.catalog import serving_text
 from marquee.operators.neighbors import nearest_neighbors, sparse_rows
 from marquee.sources.tables import stored
 
@@ -27,7 +28,7 @@ class ContentModel:
     kind: str                       # 'movie' or 'series'
     vocabulary: DataFrame           # kind, term, df, idf
     index: DataFrame                # id, terms, values (one row per indexed title)
-    titles: DataFrame               # id, title
+    titles: DataFrame               # id, title; with serving_titles also what requests are resolved by
     scaler: dict = field(default_factory=dict)   # column -> (mean, std), series only
 
     @property
@@ -51,9 +52,15 @@ def model_vectors(kind: str, weights: DataFrame, counted: DataFrame | None, stat
     return weights.select("id", "term", F.col("weight").alias("value"))
 
 
-def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None) -> ContentModel:
+def serving_titles(titles: DataFrame) -> DataFrame:
+    """What a model needs of the whole catalog to serve without it: titles, kinds, texts and counts."""
+    return serving_text(titles).select("id", "title", "showType", "text", "episodeCount", "seasonCount")
+
+
+def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None, titles: DataFrame | None = None) -> ContentModel:
     """Fit the vocabulary, scaler and index of one kind on complete training titles.
 
+    ``titles`` may pass in the catalog's serving titles, to be saved with the model.
     Series models are hybrid (text plus counts) unless ``hybrid=False`` asks for text only.
     """
     hybrid = (kind == "series") if hybrid is None else hybrid
@@ -71,7 +78,7 @@ def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None) -> Con
     index = (rows.select("id").join(vectors, on="id", how="left")
                  .select("id", F.coalesce("terms", empty_t).alias("terms"),
                          F.coalesce("values", empty_v).alias("values")))
-    return ContentModel(kind, vocab, index, rows.select("id", "title"), stats)
+    return ContentModel(kind, vocab, index, titles if titles is not None else rows.select("id", "title"), stats)
 
 
 def neighbor_lists(model: ContentModel, k: int = 10, metric: str = "cosine") -> DataFrame:

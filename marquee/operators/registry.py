@@ -58,6 +58,11 @@ class Registry:
     def _append(self, name: str, rows: list[tuple], schema) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
 
+    def create(self) -> None:
+        """Start the three tables without rows."""
+        for name, schema in (("runs", schemas.MODEL_RUNS), ("metrics", schemas.RUN_METRICS), ("parameters", schemas.RUN_PARAMETERS)):
+            self._append(name, [], schema)
+
     def read(self, name: str) -> DataFrame:
         schema = {"runs": schemas.MODEL_RUNS, "metrics": schemas.RUN_METRICS, "parameters": schemas.RUN_PARAMETERS}[name]
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")

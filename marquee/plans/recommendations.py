@@ -139,10 +139,11 @@ def intra_list_similarity(spark: SparkSession, root: str) -> DataFrame:
 def request_queries(requests: DataFrame, titles: DataFrame, kind: str, text_only: bool = False) -> DataFrame:
     """Requests resolved to a catalog title of ``kind``, with the matched title's serving text.
 
+    ``titles`` are catalog rows, or the titles that a saved model carries with their texts.
     Series without both counts are left out, unless the search is by text only.
     """
     resolved = cat.resolve_request_kinds(requests, titles).filter((F.col("status") == "ok") & (F.col("kind") == kind))
-    texts = cat.serving_text(titles).select(F.col("id").alias("matched_id"), "text", "episodeCount", "seasonCount")
+    texts = (titles if "text" in titles.columns else cat.serving_text(titles)).select(F.col("id").alias("matched_id"), "text", "episodeCount", "seasonCount")
     q = resolved.join(texts, on="matched_id", how="inner")
     if kind == "series" and not text_only:
         q = q.filter(F.col("episodeCount").isNotNull() & F.col("seasonCount").isNotNull())
@@ -275,7 +276,7 @@ series_rows AS (SELECT * FROM complete WHERE showType = 'series'),
 series_stats AS (SELECT avg(episodeCount) AS me, coalesce(nullif(stddev_pop(episodeCount), 0), 1) AS se,
                         avg(seasonCount) AS ms, coalesce(nullif(stddev_pop(seasonCount), 0), 1) AS ss FROM series_rows),
 hv AS (
-  SELECT id, term, weight FROM weights WHERE kind = 'series' AND term NOT IN ('__episodes', '__seasons')
+  SELECT id, CASE WHEN term IN ('__episodes', '__seasons') THEN 'text:' || term ELSE term END AS term, weight FROM weights WHERE kind = 'series'
   UNION ALL SELECT id, '__episodes', (episodeCount - me) / se FROM series_rows, series_stats
   UNION ALL SELECT id, '__seasons', (seasonCount - ms) / ss FROM series_rows, series_stats)"""
 
@@ -394,7 +395,7 @@ def _search_cte(name: str, kind: str) -> str:
     query_vector = f"SELECT request_id, term, w FROM {name}_w"
     index_vector = f"SELECT id, term, weight FROM weights WHERE kind = '{kind}'"
     if hybrid:
-        query_vector += f""" WHERE term NOT IN ('__episodes', '__seasons')
+        query_vector = f"""SELECT request_id, CASE WHEN term IN ('__episodes', '__seasons') THEN 'text:' || term ELSE term END AS term, w FROM {name}_w
   UNION ALL SELECT request_id, '__episodes', (episodeCount - me) / se FROM {name}_q, series_stats
   UNION ALL SELECT request_id, '__seasons', (seasonCount - ms) / ss FROM {name}_q, series_stats"""
         index_vector = "SELECT id, term, weight FROM hv"

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.sources.landing import MICROSECONDS
 
-#: Stands for null, so that an empty text stays an empty text.
-NULL = "\\N"
-#: Text keeps its white space, quotes are doubled, and lines may break inside quotes.
-EXACT = {"header": True, "escape": '"', "nullValue": NULL,
-         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Text keeps its white space, quotes are doubled, and lines may break inside quotes. A null is an empty
+#: field, an empty text a pair of quotes.
+EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _exact_reading() -> dict:
+    """Reader settings that take no text for null: the word for null is one that no file can hold yet."""
+    return {**EXACT, "nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
+
 
 def write_tsv(df: DataFrame, path: str) -> None:
-    """Tab-separated text with a header row; null is written as ``\\N``."""
+    """Tab-separated text with a header row; nulls are empty fields."""
     df.write.mode("errorifexists").options(sep="\t", **EXACT).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a tab-separated feed by column position under ``schema``; header names are ignored."""
     return spark.read.schema(schema).options(
-        sep="\t", enforceSchema=True, multiLine=True, mode="FAILFAST", **EXACT).csv(path)
+        sep="\t", enforceSchema=True, **_exact_reading()).csv(path)
 
 
 def _is_nested(t: T.DataType) -> bool:
@@ -41,6 +47,6 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> D
     text_schema = T.StructType([T.StructField(f.name, T.StringType() if _is_nested(f.dataType) else f.dataType, True)
                                 for f in schema.fields])
     raw = spark.read.schema(text_schema).options(
-        multiLine=True, mode="FAILFAST", timestampFormat=MICROSECONDS, **EXACT).csv(path)
+        timestampFormat=MICROSECONDS, **_exact_reading()).csv(path)
     return raw.select(*[F.from_json(F.col(f.name), f.dataType).alias(f.name) if _is_nested(f.dataType)
                         else F.col(f.name) for f in schema.fields])

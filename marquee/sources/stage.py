@@ -23,6 +23,16 @@ STAGE_TABLES: dict[str, tuple[T.StructType, str | None]] = {
 }
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows under the columns and types of a stage table, matched by name.
+
+    A column that a batch lacks becomes a typed null, other columns are left out, and a value that does
+    not fit its type fails the load.
+    """
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
+
+
 class StageStore:
     """The five stage tables (and their raw tables) of one warehouse folder."""
 
@@ -54,7 +64,7 @@ class StageStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         schema, part = STAGE_TABLES[name]
-        rows = rows.select(*[f.name for f in schema.fields])
+        rows = conform(rows, schema)
         if part:
             # Rebalancing by period sizes files by their data and splits a period too large for one task.
             rows.hint("rebalance", F.col(part)).write.mode("append").partitionBy(part).parquet(self.path(name))

@@ -37,3 +37,14 @@ def test_weekly_trend_names_its_columns(spark):
     row = weekly_trend(country, world).first().asDict()
     assert row == {"country_name": "X", "show_title": "t", "week": dt.date(2026, 1, 4), "weekly_hours_viewed": 5,
                    "country_rows": 2}
+
+
+def test_texts_that_look_like_null_survive(spark, tmp_path):
+    # Made up for the test.
+    rows = [("\\N", "a"), ("", "b"), (None, "c"), ("null", "d"), ("  x ", "e"), ('"', "f"), ("line\nbreak", "g")]
+    df = spark.createDataFrame(rows, "text string, name string")
+    feeds.write_tsv(df, str(tmp_path / "tsv"))
+    feeds.write_csv_snapshot(df, str(tmp_path / "csv"))
+    assert {tuple(r) for r in feeds.read_tsv(spark, str(tmp_path / "tsv"), df.schema).collect()} == set(rows)
+    assert {tuple(r) for r in feeds.read_csv_snapshot(spark, str(tmp_path / "csv"), df.schema).collect()} == set(rows)
+    assert any("\n\tc" in part.read_text() for part in (tmp_path / "tsv").glob("part*"))

@@ -41,3 +41,10 @@ def test_split_is_stable_and_balanced(spark):
     assert a.exceptAll(b).count() == 0
     share = a.filter(F.col("split") == "test").count() / 20000
     assert abs(share - 0.3) < 0.02
+
+
+def test_text_terms_spelled_like_counts_stay(spark):
+    weights = spark.createDataFrame([(1, "__seasons", 0.6), (1, "sea", 0.8)], "id long, term string, weight double")
+    counts = spark.createDataFrame([(1, 0.0, 1.5)], "id long, z_episodes double, z_seasons double")
+    found = {(r.term, r.value) for r in feat.hybrid_vectors(weights, counts).collect()}
+    assert found == {("text:__seasons", 0.6), ("sea", 0.8), ("__episodes", 0.0), ("__seasons", 1.5)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import duration_parts, snapshot_date
 from marquee.functions.text import (clean_description, extracted_title, flatten_list_text, normalized_key,
                                     title_label, tokens)
+from marquee.sources.video_responses import integer_or_null
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -44,6 +45,13 @@ def test_durations(spark):
     assert (rows[5]["hours"], rows[5]["minutes"], rows[5]["seconds"]) == (0, 0, 90)
 
 
+def test_numbers_too_large_or_followed_by_a_line_give_null(spark):
+    df = spark.createDataFrame([(v,) for v in ["PT99999999999999999999S", "P999999999999999999D", "PT1S\n", "PT7S"]], "d string")
+    rows = df.select(*[c.alias(n) for n, c in duration_parts(F.col("d")).items()]).collect()
+    assert [tuple(r) for r in rows] == [(None,) * 5] * 3 + [(0, 0, 7, "00:00:07", 7)]
+    assert one_col(spark, ["12\n", "12", "+7", "99999999999999999999"], integer_or_null) == [None, 12, 7, None]
+
+
 def test_flatten_variants(spark):
     values = ["[{'id': drama, 'name': Drama}]", "['A', 'B']", "A, B", None, "", "[ 'x' ,, \"y\" ]"]
     words = one_col(spark, values, lambda c: flatten_list_text(c))

@@ -4,9 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from marquee.operators import catalog as cat
+from marquee.operators import recommend as rec
 from marquee.operators import registry as reg
 from marquee.operators import retrieval as rt
 from marquee.plans import handover, ingest, retrieval, streams, training
+from marquee.plans.recommendations import request_queries, stored_catalog
 from marquee.sources.stage import StageStore
 from marquee.streaming.loads import stream_load
 
@@ -94,8 +97,22 @@ def test_latest_model_prefers_newest_not_best(spark):
     assert [(r["job_id"], r["map_at_k"]) for r in row] == [("j2", 0.5)]
 
 
-def test_reloaded_models_serve_identically(spark, sf001):
-    from marquee.plans.recommendations import serve
-    reloaded = training.model_save_reload(spark, sf001)
-    before = serve(spark, sf001, "movie").select(F.lit("movie").alias("kind"), "request_id", "rank", "id", "similarity")
-    assert same_rows(reloaded.filter(F.col("kind") == "movie"), before)
+def test_registered_models_serve_like_before_saving(spark, odd, tmp_path):
+    titles, requests = stored_catalog(spark, odd), ingest.read_table(spark, odd, "rec_requests")
+    registry = reg.Registry(spark, str(tmp_path))
+    for kind, job_id in (("movie", "a"), ("series", "b")):
+        training.train_and_evaluate(spark, titles, kind, registry, job_id, dt.datetime(2027, 1, 1))
+    served = training.score_with_registry(spark, requests, registry)
+    for kind, job_id in (("movie", "a"), ("series", "b")):
+        model = rec.fit_model(cat.complete_training_titles(titles), kind)
+        before = rec.recommend_for_titles(model, request_queries(requests, titles, kind)).select(
+            F.col("query_key").alias("request_id"), F.lit(kind).alias("kind"), F.lit(job_id).alias("model_job_id"), "rank", "id", "similarity")
+        assert before.count() and same_rows(served.filter(F.col("kind") == kind), before)
+
+
+def test_missing_columns_become_typed_nulls(spark, tmp_path):
+    store = StageStore(spark, str(tmp_path))
+    store.ensure("titles")
+    store.append("titles", spark.createDataFrame([("7", "A", 1)], "id string, title string, other int"))
+    row = store.read("titles").first()
+    assert (row.id, row.title, row.genres, row.episodeCount) == (7, "A", None, None)
