@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from marquee.plans.ingest import (FEEDS, LOADED_COUNTRY_SQL, LOADED_GLOBAL_SQL, LOAD_TITLES_SQL, VIDEO_STAGE_SQL,
                                    video_lookups)
+from marquee.plans.title_reports import TITLE_HISTORY_SQL
 from marquee.session import run_dir
 from marquee.sources.catalog_pages import catalog_from_pages
 from marquee.sources.landing import land_batches
 from marquee.sources.stage import StageStore
 from marquee.sources.tables import read_table
+from marquee.streaming.history import read_history, stream_history
 from marquee.streaming.loads import stream_load
 
 
@@ -69,6 +71,19 @@ def stream_load_charts(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def stream_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog crawls consumed as a stream into the history of titles, with a restart in between."""
+    work, records = run_dir(spark, "stream-history"), catalog_from_pages(read_table(spark, root, "title_pages"))
+    cut = _split_job(records)
+    older = F.col("job_id") <= F.lit(cut)
+    for wave in (older, ~older):
+        land_batches(records.where(wave), f"{work}/landing", "titles")
+        stream_history(spark, f"{work}/landing", f"{work}/history", f"{work}/checkpoint")
+    return read_history(spark, f"{work}/history")
+
+
+STREAM_TITLE_HISTORY_SQL = TITLE_HISTORY_SQL
+
 STREAM_LOAD_TITLES_SQL = LOAD_TITLES_SQL
 
 STREAM_LOAD_VIDEOS_SQL = f"""

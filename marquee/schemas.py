@@ -101,6 +101,7 @@ REC_REQUESTS = struct(
     ("cast", S), ("directors", S), ("overview", S), ("episode_count", S), ("season_count", S),
 )
 REC_FEEDBACK = struct(("request_id", L), ("title", S), ("feedback", S), ("given_at", TS))
+MODEL_REPLIES = struct(("reply_id", L), ("request_id", L), ("feedback", S), ("reply", S), ("replied_at", TS))
 
 MODEL_RUNS = struct(
     ("kind", S), ("job_id", S), ("name", S), ("root_path", S), ("model_path", S),
@@ -128,6 +129,7 @@ INPUTS = {
     "chart_alltime": CHART_ALLTIME,
     "rec_requests": REC_REQUESTS,
     "rec_feedback": REC_FEEDBACK,
+    "model_replies": MODEL_REPLIES,
     "model_runs": MODEL_RUNS,
     "run_metrics": RUN_METRICS,
     "embed_ledger": EMBED_LEDGER,

@@ -17,7 +17,8 @@ from marquee.plans.ingest import LANDED_SCHEMA, rows_to_add, stamped_alltime
 from marquee.sources.stage import StageStore
 
 
-def _landed_stream(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
+def landed_stream(spark: SparkSession, landing: str, dataset: str) -> DataFrame:
+    """Rows of a dataset's landed batches as a stream; ``job_id`` comes from the folder names."""
     schema = LANDED_SCHEMA[dataset]
     fields = [f for f in schema.fields if f.name != "job_id"] + [T.StructField("job_id", T.StringType(), True)]
     return spark.readStream.schema(T.StructType(fields)).json(f"{landing.rstrip('/')}/{dataset}")
@@ -32,7 +33,7 @@ def stream_load(spark: SparkSession, landing: str, dataset: str, store: StageSto
         rows = stamped_alltime(batch) if dataset == "chart_alltime" else batch
         store.append(dataset, rows_to_add(dataset, rows, store.read(dataset), categories, comments))
 
-    query = (_landed_stream(spark, landing, dataset).writeStream
+    query = (landed_stream(spark, landing, dataset).writeStream
              .foreachBatch(apply)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from marquee.plans import (catalog_reports, dashboard, feedback, handover, ingest, recommendations, retrieval, streams, trailers,
-                           training)
+from marquee.plans import (catalog_reports, dashboard, feedback, handover, ingest, recommendations, retrieval, streams, title_reports,
+                           trailers, training)
 from sqlcheck import assert_same
 
 REPORTS = [
@@ -17,7 +17,8 @@ REPORTS = [
     (ingest, ["load_titles", "load_videos", "load_chart_global", "load_chart_country", "load_chart_alltime",
               "load_audit", "load_latest_batch", "daily_elt"]),
     (handover, ["land_batches", "chart_feed_roundtrip", "export_training_snapshot"]),
-    (streams, ["stream_load_titles", "stream_load_videos", "stream_load_charts"]),
+    (title_reports, ["title_history", "title_performance", "fill_missing_overviews", "search_typed_titles", "repair_charts"]),
+    (streams, ["stream_title_history", "stream_load_titles", "stream_load_videos", "stream_load_charts"]),
     (recommendations, ["tfidf_vocabulary", "tfidf_weights", "series_count_zscores", "hybrid_feature_vectors"]),
     (training, ["latest_model_per_kind"]),
     (retrieval, ["pending_embedding_titles", "vector_top_k"]),
