@@ -17,7 +17,8 @@ REPORTS = [
     (ingest, ["load_titles", "load_videos", "load_chart_global", "load_chart_country", "load_chart_alltime",
               "load_audit", "load_latest_batch", "daily_elt"]),
     (handover, ["land_batches", "chart_feed_roundtrip", "export_training_snapshot"]),
-    (title_reports, ["title_history", "title_performance", "fill_missing_overviews", "search_typed_titles", "repair_charts"]),
+    (title_reports, ["title_history", "title_performance", "fill_missing_overviews", "search_typed_titles", "repair_charts",
+                     "audience_keywords"]),
     (streams, ["stream_title_history", "stream_load_titles", "stream_load_videos", "stream_load_charts"]),
     (recommendations, ["tfidf_vocabulary", "tfidf_weights", "series_count_zscores", "hybrid_feature_vectors"]),
     (training, ["latest_model_per_kind"]),
@@ -38,7 +39,7 @@ ALL_PAIRS = [(recommendations, n) for n in ["movie_neighbors", "series_neighbors
                                             "recommend_movies", "recommend_series", "recommend_from_fields",
                                             "enrich_recommendations"]]
 ALL_PAIRS += [(training, n) for n in ["train_movie_model", "score_with_latest_model", "model_save_reload"]]
-ALL_PAIRS += [(feedback, "refine_with_feedback")]
+ALL_PAIRS += [(feedback, "refine_with_feedback"), (title_reports, "gain_over_static_lists")]
 
 
 @pytest.mark.parametrize("module,name", ALL_PAIRS, ids=[n for _, n in ALL_PAIRS])
