@@ -80,49 +80,96 @@ def embed_chunks(chunks: DataFrame, encoder=None) -> DataFrame:
     return chunks.withColumn("values", encoder.encode(F.col("chunk_text")))
 
 
-def vector_records(embedded: DataFrame) -> DataFrame:
-    """Store records: id '<content id>_<chunk index>', the vector and five metadata fields."""
+def vector_records(embedded: DataFrame, *keep: str) -> DataFrame:
+    """Store records: id '<content id>_<chunk index>', the vector and five metadata fields; ``keep`` names further columns."""
     return embedded.select(
         F.concat_ws("_", F.col("content_id").cast("string"), F.col("chunk_index").cast("string")).alias("id"),
         F.col("values").cast("array<float>").alias("values"),
         F.struct(F.col("title"), F.col("chunk_index").cast("int").alias("chunk_index"),
                  F.col("content_id").cast("long").alias("content_id"), F.col("chunk_text"),
-                 F.col("content_type")).alias("metadata"))
+                 F.col("content_type")).alias("metadata"), *keep)
+
+
+def _numbered(folder: str) -> tuple[int, int]:
+    """First and last version of a folder named 'versions-<first>-<last>'."""
+    _, first, last = folder.split("-")
+    return int(first), int(last)
 
 
 class VectorStore:
-    """Vector records in numbered versions under one folder; a write never touches a version being read."""
+    """Vector records in numbered versions under one folder, each readable for as long as the store exists.
+
+    A version stores only the contents that it changes: their ids, and the records they have from then on
+    (none for a removed content). Reading a version takes each content's records from the last version up
+    to it that changed the content, so an update writes what it brings and shares all else with the
+    versions before. ``compact`` keeps reads short after many updates. No write touches an earlier one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _numbers(self) -> list[int]:
-        return sorted(int(n.split("-")[1]) for n in list_dirs(self.spark, self.root) if n.startswith("version-"))
+    def _folders(self) -> list[str]:
+        return [n for n in list_dirs(self.spark, self.root) if n.startswith(("versions-", "whole-"))]
 
-    def versions(self) -> list[int]:
-        """Complete versions only: a write cut short by a lost job leaves no success marker."""
-        return [v for v in self._numbers() if path_exists(self.spark, f"{self.path(v)}/_SUCCESS")]
+    def _writes(self) -> list[str]:
+        """Complete writes in order; one cut short by a lost job has records but no finished list of contents."""
+        return sorted((n for n in self._folders() if path_exists(self.spark, f"{self.root}/{n}/contents/_SUCCESS")), key=_numbered)
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/version-{version:06d}"
+    def versions(self) -> list[int]:
+        return [v for n in self._writes() for v in range(_numbered(n)[0], _numbered(n)[1] + 1)]
 
     def read(self, version: int | None = None) -> DataFrame:
-        vs = self.versions()
-        if not vs:
+        """The records of a version, by default the newest; a store without versions is empty."""
+        writes = self._writes()
+        if version is None:
+            version = _numbered(writes[-1])[1] if writes else 0
+        elif version not in self.versions():
+            raise ValueError(f"the store has no version {version}")
+        writes = [n for n in writes if _numbered(n)[0] <= version]
+        whole = max((i for i, n in enumerate(writes) if n.startswith("whole-")), default=0)
+        if not writes:
             return self.spark.createDataFrame([], schemas.VECTOR_RECORD)
-        return self.spark.read.schema(schemas.VECTOR_RECORD).parquet(self.path(version or vs[-1]))
 
-    def upsert(self, records: DataFrame, replace_content: DataFrame | None = None) -> int:
-        """Write a new version: every content id in the update (or in ``replace_content``) keeps
-        exactly the update's records; all other records stay. Returns the new version number."""
-        current = self.read()
-        replaced = (replace_content if replace_content is not None
-                    else records.select(F.col("metadata.content_id").alias("content_id"))).distinct()
-        kept = current.join(replaced, current["metadata.content_id"] == replaced["content_id"], how="left_anti")
-        fresh = records.dropDuplicates(["id"])
-        new = kept.join(fresh.select("id"), on="id", how="left_anti").unionByName(fresh)
+        def table(name: str, schema) -> DataFrame:
+            paths = [f"{self.root}/{n}/{name}" for n in writes[whole:]]
+            return self.spark.read.schema(schema).parquet(*paths).where(F.col("version") <= version)
+
+        last = table("contents", schemas.STORED_CONTENT).groupBy("content_id").agg(F.max("version").alias("last"))
+        records = table("records", schemas.STORED_RECORD)
+        current = records.join(last, F.col("metadata.content_id").eqNullSafe(F.col("content_id")) & (F.col("version") == F.col("last")))
+        return current.select(*schemas.VECTOR_RECORD.fieldNames())
+
+    def write(self, records: DataFrame, contents: DataFrame, versions: int = 1, prefix: str = "versions") -> int:
+        """Add one or more versions in one job and return the number of the last.
+
+        ``contents`` (content_id, version) lists what each version replaces or removes, and ``records`` has
+        the records that these contents then hold, with the same ``version``, counted from 1 in this write.
+        """
         # Numbered past every folder, complete or not, so a retry never collides with a broken write.
-        version = (self._numbers() or [0])[-1] + 1
-        new.write.mode("errorifexists").parquet(self.path(version))
-        return version
+        before = max((_numbered(n)[1] for n in self._folders()), default=0)
+        folder = f"{self.root}/{prefix}-{before + 1:06d}-{before + versions:06d}"
+
+        def numbered(rows: DataFrame, schema) -> DataFrame:
+            return rows.withColumn("version", (F.col("version") + before).cast("int")).select(*schema.fieldNames())
+
+        # Files sorted by version let a read of an old one skip most of what came later.
+        (numbered(records, schemas.STORED_RECORD).dropDuplicates(["version", "id"]).sortWithinPartitions("version", "id")
+            .write.mode("errorifexists").parquet(f"{folder}/records"))
+        # The contents of the written records count as listed, and the list completes the write.
+        written = self.spark.read.schema(schemas.STORED_RECORD).parquet(f"{folder}/records").select(
+            F.col("metadata.content_id").alias("content_id"), "version")
+        (numbered(contents, schemas.STORED_CONTENT).union(written).distinct()
+            .write.mode("errorifexists").parquet(f"{folder}/contents"))
+        return before + versions
+
+    def upsert(self, records: DataFrame, replace_content: DataFrame | None = None) -> int:
+        """Write a new version in which every content id of the update (and of ``replace_content``) has
+        exactly the update's records; all other records stay. Returns the new version's number."""
+        replaced = replace_content if replace_content is not None else self.spark.createDataFrame([], "content_id long")
+        return self.write(records.withColumn("version", F.lit(1)), replaced.withColumn("version", F.lit(1)))
+
+    def compact(self) -> int:
+        """Write the newest version's records as a new version that is read without any before it."""
+        current = self.read().withColumn("version", F.lit(1))
+        return self.write(current, self.spark.createDataFrame([], schemas.STORED_CONTENT), prefix="whole")

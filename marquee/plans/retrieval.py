@@ -9,18 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.functions.text import strip_ws
 from marquee.operators import retrieval as rt
-from marquee.operators.catalog import CONTENT_TYPE
+from marquee.operators.catalog import CONTENT_TYPE, KINDS
+from marquee.operators.history import crawled_copies
 from marquee.operators.neighbors import nearest_neighbors
 from marquee.plans.catalog_reports import CATALOG_SQL
 from marquee.plans.ingest import catalog
 from marquee.session import run_dir
 from marquee.sources.catalog_pages import catalog_from_pages
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, stored
 
 RUN_TIME = dt.datetime(2027, 1, 2, 1, 15, 0, tzinfo=dt.timezone.utc)
 
@@ -30,12 +32,12 @@ def _content_type() -> F.Column:
              .when(F.col("showType") == "series", CONTENT_TYPE["series"]))
 
 
-def overview_chunks(titles: DataFrame) -> DataFrame:
-    """Chunks of every movie or series overview: content id and type, title, index and text."""
+def overview_chunks(titles: DataFrame, *keep: str) -> DataFrame:
+    """Chunks of every movie or series overview: content id and type, title, index and text; ``keep`` names further columns."""
     docs = (titles.filter(F.col("overview").isNotNull())
-                  .select(F.col("id").alias("content_id"), _content_type().alias("content_type"), "title", "overview")
+                  .select(F.col("id").alias("content_id"), _content_type().alias("content_type"), "title", "overview", *keep)
                   .filter(F.col("content_type").isNotNull()))
-    return rt.chunk_texts(docs, "overview", ["content_id", "content_type", "title"])
+    return rt.chunk_texts(docs, "overview", ["content_id", "content_type", "title", *keep])
 
 
 def pending_embedding_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -99,6 +101,63 @@ def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
                       F.col("metadata.chunk_text").alias("chunk_text"))
 
 
+def content_changes(records: DataFrame) -> DataFrame:
+    """What each crawl changes of the contents to store: (id, job_id, title, overview, showType, stored, was_stored).
+
+    A title is stored while its latest copy is a movie or series with overview text, and changes when one of
+    the three columns does. A title has at most one copy per crawl, so its window stays small.
+    """
+    stored_now = F.coalesce(F.col("showType").isin(*KINDS) & (strip_ws(F.col("overview")) != ""), F.lit(False))
+    crawls, now = Window.partitionBy("id").orderBy("job_id"), F.when(F.col("stored"), F.struct("title", "overview", "showType"))
+    copies = crawled_copies(records).select("id", "job_id", "title", "overview", "showType", stored_now.alias("stored"))
+    return (copies.withColumn("_before", F.lag(now).over(crawls)).where(~F.col("_before").eqNullSafe(now))
+                  .withColumn("was_stored", F.col("_before").isNotNull()).drop("_before"))
+
+
+def store_crawls(pages: DataFrame, store: rt.VectorStore, encoder=None) -> DataFrame:
+    """Write one version of the vector store per crawl and report what each changed.
+
+    All crawls go into one write, and only new or changed overviews are chunked and embedded. The windows
+    over all crawls hold one row per crawl.
+    """
+    changes = stored(content_changes(catalog_from_pages(pages)), "content-changes")
+    crawls = stored(pages.select("job_id").distinct().withColumn("version", F.row_number().over(Window.orderBy("job_id"))), "crawls")
+    numbered = changes.join(crawls, "job_id")
+    chunks = overview_chunks(numbered.where("stored"), "version")
+    store.write(rt.vector_records(rt.embed_chunks(chunks, encoder), "version"),
+                numbered.select(F.col("id").alias("content_id"), "version"), versions=crawls.count())
+    counts = changes.groupBy("job_id").agg(F.count_if(F.expr("stored and not was_stored")).alias("added"),
+                                           F.count_if(F.expr("was_stored and not stored")).alias("removed"),
+                                           F.count_if(F.expr("stored and was_stored")).alias("replaced"))
+    per_crawl = crawls.join(counts, "job_id", "left").fillna(0)
+    return per_crawl.select("job_id", F.sum(F.col("added") - F.col("removed")).over(Window.orderBy("version")).alias("titles"),
+                            "added", "removed", "replaced")
+
+
+def vector_store_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The vector store as it was after every crawl: titles held, added, removed and replaced per version."""
+    return store_crawls(read_table(spark, root, "title_pages"), rt.VectorStore(spark, run_dir(spark, "vector-versions")))
+
+
+VECTOR_STORE_VERSIONS_SQL = f"""
+WITH {CATALOG_SQL},
+copies AS (
+  SELECT job_id, s.id AS id, CASE WHEN s.showType IN ('movie', 'series') AND NOT regexp_full_match(s.overview, '\\s*')
+                                  THEN {{'t': s.title, 'o': s.overview, 'k': s.showType}} END AS now
+  FROM (SELECT *, row_number() OVER (PARTITION BY s.id, job_id ORDER BY page_no, position) AS rn FROM records WHERE s.id IS NOT NULL)
+  WHERE rn = 1),
+steps AS (SELECT job_id, now, lag(now) OVER (PARTITION BY id ORDER BY job_id) AS before FROM copies),
+counts AS (SELECT job_id, count(*) FILTER (before IS NULL AND now IS NOT NULL) AS added,
+                  count(*) FILTER (before IS NOT NULL AND now IS NULL) AS removed,
+                  count(*) FILTER (before IS NOT NULL AND now IS NOT NULL AND before IS DISTINCT FROM now) AS replaced
+           FROM steps GROUP BY 1),
+crawls AS (SELECT DISTINCT job_id FROM title_pages)
+SELECT job_id, CAST(sum(coalesce(added, 0) - coalesce(removed, 0)) OVER (ORDER BY job_id) AS BIGINT) AS titles,
+       coalesce(added, 0) AS added, coalesce(removed, 0) AS removed, coalesce(replaced, 0) AS replaced
+FROM crawls LEFT JOIN counts USING (job_id)
+"""
+
+
 def ingest_pending(spark: SparkSession, titles: DataFrame, ledger_path: str, store: rt.VectorStore,
                    run_time: dt.datetime, encoder=None) -> DataFrame:
     """Embed every pending title, upsert its chunks, then append it to the ledger.

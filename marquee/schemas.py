@@ -117,6 +117,8 @@ DOCUMENTS = struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_c
 
 VECTOR_METADATA = struct(("title", S), ("chunk_index", I), ("content_id", L), ("chunk_text", S), ("content_type", S))
 VECTOR_RECORD = struct(("id", S), ("values", T.ArrayType(T.FloatType())), ("metadata", VECTOR_METADATA))
+STORED_RECORD = T.StructType([*VECTOR_RECORD.fields, T.StructField("version", T.IntegerType())])
+STORED_CONTENT = T.StructType([T.StructField("content_id", T.LongType()), T.StructField("version", T.IntegerType())])
 
 #: Input tables by name, as they are found in a folder of landed feeds.
 INPUTS = {
