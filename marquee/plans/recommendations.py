@@ -17,6 +17,7 @@ from marquee.operators import catalog as cat
 from marquee.operators import evaluation as ev
 from marquee.operators import features as feat
 from marquee.operators import recommend as rec
+from marquee.operators import shelves
 from marquee.plans.catalog_reports import flatten_list_sql
 from marquee.plans.ingest import catalog
 from marquee.sources.tables import read_table, stored
@@ -49,6 +50,11 @@ def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     return feat.apply_tfidf(docs, feat.fit_tfidf(docs, counts=counts), counts=counts)
 
 
+def themed_shelves(spark: SparkSession, root: str) -> DataFrame:
+    """Ten shelves of titles with similar texts for each kind, to browse without searching."""
+    return shelves.themed_shelves(tfidf_weights(spark, root))
+
+
 def _series_rows(complete: DataFrame) -> DataFrame:
     return complete.filter(F.col("showType") == "series")
 

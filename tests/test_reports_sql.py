@@ -21,8 +21,8 @@ REPORTS = [
                      "audience_keywords"]),
     (streams, ["stream_title_history", "stream_load_titles", "stream_load_videos", "stream_load_charts"]),
     (recommendations, ["tfidf_vocabulary", "tfidf_weights", "series_count_zscores", "hybrid_feature_vectors"]),
-    (training, ["latest_model_per_kind"]),
-    (retrieval, ["pending_embedding_titles", "vector_top_k"]),
+    (training, ["latest_model_per_kind", "daily_model_update"]),
+    (retrieval, ["pending_embedding_titles", "vector_top_k", "vector_store_versions"]),
 ]
 CASES = [(m, n) for m, names in REPORTS for n in names]
 
