@@ -17,6 +17,7 @@ from marquee.functions.text import strip_ws
 from marquee.operators import retrieval as rt
 from marquee.operators.catalog import CONTENT_TYPE, KINDS
 from marquee.operators.history import crawled_copies
+from marquee.operators.latent import LatentEncoder
 from marquee.operators.neighbors import nearest_neighbors
 from marquee.plans.catalog_reports import CATALOG_SQL
 from marquee.plans.ingest import catalog
@@ -158,6 +159,35 @@ FROM crawls LEFT JOIN counts USING (job_id)
 """
 
 
+def closest_chunks(texts: DataFrame, records: DataFrame, encoder, k: int = 5) -> DataFrame:
+    """The k stored chunks closest in meaning to each text: (text, rank, id, similarity, metadata).
+
+    ``texts`` has one column, ``text``. Equal texts are searched once. A text that shares no direction with
+    any chunk, such as one without words, finds nothing. Equally close chunks rank by the hash of their id.
+    """
+    queries = stored(texts.where("text is not null").distinct().select(
+        "text", F.xxhash64("text").alias("query_key"), encoder.encode(F.col("text")).cast("array<double>").alias("values")), "searches")
+    index = stored(records.select(F.xxhash64("id").alias("number"), "id", "metadata", F.col("values").cast("array<double>").alias("values")), "chunks")
+    found = nearest_neighbors(queries.withColumn("exclude_id", F.lit(None).cast("long")), index.select(F.col("number").alias("id"), "values"),
+                              k, dense=True).where("similarity > 0").withColumnRenamed("id", "number")
+    return found.join(queries.select("query_key", "text"), "query_key").join(index.drop("values"), "number").select(
+        "text", "rank", "id", "similarity", "metadata")
+
+
+def search_chunks_by_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """The five overview chunks closest in meaning to what each user asked for.
+
+    The encoder learns from the overviews, so a chunk can be found by words that it does not contain.
+    """
+    chunks = stored(overview_chunks(catalog(spark, root)), "overview-chunks")
+    encoder, store = LatentEncoder.fit(chunks, "chunk_text"), rt.VectorStore(spark, run_dir(spark, "vector-store"))
+    store.upsert(rt.vector_records(rt.embed_chunks(chunks, encoder)))
+    feedback = read_table(spark, root, "rec_feedback").select("request_id", "feedback").distinct()
+    found = closest_chunks(feedback.select(F.col("feedback").alias("text")), store.read(), encoder)
+    return feedback.join(found, F.col("feedback") == F.col("text")).select(
+        "request_id", "feedback", "rank", F.col("id").alias("chunk_id"), "metadata.content_id", "metadata.title", "metadata.chunk_text", "similarity")
+
+
 def ingest_pending(spark: SparkSession, titles: DataFrame, ledger_path: str, store: rt.VectorStore,
                    run_time: dt.datetime, encoder=None) -> DataFrame:
     """Embed every pending title, upsert its chunks, then append it to the ledger.
