@@ -104,6 +104,14 @@ def hybrid_vectors(weights: DataFrame, zscores: DataFrame) -> DataFrame:
     return text.unionByName(counts.select("id", "d.term", "d.value"))
 
 
+def text_part(vectors: DataFrame) -> DataFrame:
+    """Hybrid vectors (terms, values) without their two count dimensions; text terms get their own spelling back."""
+    entries = F.filter(F.arrays_zip("terms", "values"), lambda e: ~e["terms"].isin(EPISODES_TERM, SEASONS_TERM))
+    return vectors.withColumn("_text", entries).withColumns({
+        "terms": F.transform("_text.terms", lambda term: F.regexp_replace(term, "^text:", "")),
+        "values": F.col("_text.values")}).drop("_text")
+
+
 def split_train_test(rows: DataFrame, test_fraction: float, seed: int = 42, key: str = "id") -> DataFrame:
     """Seeded split that depends only on seed and key: stable on any cluster and partitioning.
 

@@ -8,7 +8,7 @@ search against the index, excluding the title the request asked about.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,20 +57,19 @@ def serving_titles(titles: DataFrame) -> DataFrame:
     return serving_text(titles).select("id", "title", "showType", "text", "episodeCount", "seasonCount")
 
 
-def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None, titles: DataFrame | None = None) -> ContentModel:
+def fit_model(complete: DataFrame, kind: str, titles: DataFrame | None = None) -> ContentModel:
     """Fit the vocabulary, scaler and index of one kind on complete training titles.
 
     ``titles`` may pass in the catalog's serving titles, to be saved with the model.
-    Series models are hybrid (text plus counts) unless ``hybrid=False`` asks for text only.
+    Series models are hybrid (text plus counts); ``text_only`` derives one that searches by text alone.
     """
-    hybrid = (kind == "series") if hybrid is None else hybrid
     rows = complete.filter(F.col("showType") == kind)
     docs = training_docs(complete, kind)
     # Term counts feed both the vocabulary and the weights: tokenise once.
     counts = stored(feat.term_counts(docs), "term-counts")
     vocab = feat.fit_tfidf(docs, counts=counts)
     weights = feat.apply_tfidf(docs, vocab, counts=counts)
-    stats = feat.fit_scaler(rows, list(feat.SCALED)) if hybrid else {}
+    stats = feat.fit_scaler(rows, list(feat.SCALED)) if kind == "series" else {}
     long = model_vectors(kind, weights, rows, stats)
     vectors = sparse_rows(long, value="value")
     empty_t = F.array().cast("array<string>")
@@ -81,6 +80,11 @@ def fit_model(complete: DataFrame, kind: str, hybrid: bool | None = None, titles
     return ContentModel(kind, vocab, index, titles if titles is not None else rows.select("id", "title"), stats)
 
 
+def text_only(model: ContentModel) -> ContentModel:
+    """The same model searching by text alone, without another fit."""
+    return replace(model, index=feat.text_part(model.index), scaler={}) if model.hybrid else model
+
+
 def neighbor_lists(model: ContentModel, k: int = 10, metric: str = "cosine") -> DataFrame:
     """For every indexed title, its k-1 nearest other indexed titles (never itself)."""
     queries = model.index.select(F.col("id").alias("query_key"), F.col("id").alias("exclude_id"), "terms", "values")

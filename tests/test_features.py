@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from marquee.operators import features as feat
+from marquee.operators.neighbors import sparse_rows
 
 
 def test_idf_example(spark):
@@ -48,3 +49,10 @@ def test_text_terms_spelled_like_counts_stay(spark):
     counts = spark.createDataFrame([(1, 0.0, 1.5)], "id long, z_episodes double, z_seasons double")
     found = {(r.term, r.value) for r in feat.hybrid_vectors(weights, counts).collect()}
     assert found == {("text:__seasons", 0.6), ("sea", 0.8), ("__episodes", 0.0), ("__seasons", 1.5)}
+
+
+def test_text_part_of_hybrid_vectors_is_the_text_vector(spark):
+    weights = spark.createDataFrame([(1, "__episodes", 0.6), (1, "sea", 0.8)], "id long, term string, weight double")
+    zscores = spark.createDataFrame([(1, 2.0, -1.0)], "id long, z_episodes double, z_seasons double")
+    row = feat.text_part(sparse_rows(feat.hybrid_vectors(weights, zscores), value="value")).first()
+    assert dict(zip(row["terms"], row["values"])) == {"__episodes": 0.6, "sea": 0.8}
