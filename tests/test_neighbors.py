@@ -1,6 +1,7 @@
 """Blocked exact search against a brute-force NumPy search, on vectors with odd rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,4 +93,37 @@ def test_unknown_metric_is_rejected_before_work(spark):
 def test_groups_follow_tasks_until_memory_asks_for_more():
     assert neighbors.groups_per_side(0, 4000) == neighbors.groups_per_side(500, 4000) == 1
     assert neighbors.groups_per_side(1_000_000, 4000) == 64
-    assert neighbors.groups_per_side(7_000_000, 4000) == 428
+    assert neighbors.groups_per_side(7_000_000, 4000) == 107
+
+
+@pytest.mark.parametrize("metric", neighbors.METRICS)
+@pytest.mark.parametrize("lowest", [0.1, -1.0])
+def test_short_forms_lose_no_neighbour(metric, lowest):
+    """More terms than columns, several tiles, repeated and empty vectors: as all products in full."""
+    rng = np.random.default_rng(7)
+    n, terms, k = 3000, 900, 9
+    full = np.where(rng.random((n, terms)) < np.linspace(0.3, 0.002, terms), rng.uniform(lowest, 1.0, (n, terms)), 0.0)
+    full[5], full[6], full[2500:2520] = 0.0, 0.0, full[7]
+    full /= np.maximum(np.sqrt((full * full).sum(axis=1, keepdims=True)), 1e-300)
+    rows = pd.DataFrame({"id": np.arange(n), "terms": [np.flatnonzero(r) for r in full], "values": [r[r != 0] for r in full]})
+    queries = rows.assign(query_key=rows["id"], exclude_id=rows["id"])[::10]
+    found = neighbors._group_search(k, metric, 2000)(queries, rows.sample(frac=1, random_state=1))
+    products = full[::10] @ full.T
+    squares = (full * full).sum(axis=1)
+    scores = products if metric == "cosine" else -np.sqrt(np.maximum(squares[::10, None] + squares - 2 * products, 0))
+    scores = np.round(scores, 9)
+    scores[np.arange(len(queries)), queries["id"]] = -np.inf
+    want = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    found = found.sort_values(["query_key", "skey", "id"], ascending=[True, False, True])
+    assert (found["id"].to_numpy().reshape(-1, k) == want).all()
+
+
+def test_copies_of_a_vector_are_searched_once_per_place_in_a_list(spark, monkeypatch):
+    """Only the first k + 1 ids of equal vectors can be in a list; the others are not sent to any task."""
+    sizes = []
+    monkeypatch.setattr(neighbors, "groups_per_side", lambda rows, tasks: sizes.append(rows) or 1)
+    same = spark.range(500).select("id", F.array(F.lit("a")).alias("terms"), F.array(F.lit(1.0)).alias("values"))
+    got = nearest_neighbors(same.select(F.col("id").alias("query_key"), F.col("id").alias("exclude_id"), "terms", "values"), same, 3)
+    assert sizes == [4, 500]
+    assert [r.id for r in got.where("query_key = 1").orderBy("rank").collect()] == [0, 2, 3]
+    assert got.count() == 1500
