@@ -1,6 +1,6 @@
 """Retrieval preparation: pending titles, chunks, embeddings, vector records and a versioned store.
 
-Chunking and the default encoder are the only Python steps; both run as Arrow-batched pandas UDFs
+Chunking and the default encoder are the only Python steps; both run in Arrow batches
 on the executors, one text at a time, so a long text costs its own length and nothing more.
 """
 
@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from marquee import schemas
 from marquee.functions.chunking import OVERLAP, SIZE, split_text
@@ -18,6 +20,8 @@ from marquee.operators.catalog import CONTENT_TYPE
 from marquee.session import list_dirs, path_exists
 
 DIM = 768
+#: Texts cut into chunks at a time.
+TEXTS = 256
 
 
 def pending_titles(titles: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -30,18 +34,22 @@ def pending_titles(titles: DataFrame, ledger: DataFrame) -> DataFrame:
                       how="left_anti")
 
 
-def chunk_udf(size: int = SIZE, overlap: int = OVERLAP):
-    @F.pandas_udf("array<string>")
-    def chunk(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: split_text(t, size, overlap))
-    return chunk
+def _chunked(batch: pa.RecordBatch, names: list[str], size: int, overlap: int):
+    """Chunks of the texts in a batch's last column, TEXTS texts at a time, so that few lie in memory together."""
+    for start in range(0, batch.num_rows, TEXTS):
+        *keys, texts = batch.slice(start, TEXTS).columns
+        chunks = [split_text(t, size, overlap) for t in texts.to_pylist()]
+        row = pa.array([i for i, of_text in enumerate(chunks) for _ in of_text], pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [*(key.take(row) for key in keys), pa.array([n for of_text in chunks for n in range(len(of_text))], pa.int32()),
+             pa.array([chunk for of_text in chunks for chunk in of_text], pa.string())], names=names)
 
 
 def chunk_texts(docs: DataFrame, text: str, keys: list[str], size: int = SIZE, overlap: int = OVERLAP) -> DataFrame:
     """One row per chunk: ``keys``, ``chunk_index`` (from 0 per row) and ``chunk_text``."""
-    chunked = docs.select(*keys, chunk_udf(size, overlap)(F.col(text)).alias("_chunks"))
-    return chunked.select(*keys, F.posexplode("_chunks").alias("chunk_index", "chunk_text")) \
-                  .withColumn("chunk_index", F.col("chunk_index").cast("int"))
+    rows = docs.select(*keys, F.col(text).alias("_text"))
+    schema = StructType([*rows.schema.fields[:-1], StructField("chunk_index", IntegerType()), StructField("chunk_text", StringType())])
+    return rows.mapInArrow(lambda batches: (part for batch in batches for part in _chunked(batch, schema.names, size, overlap)), schema)
 
 
 def _hash_vectors(dim: int):

@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marquee.functions.chunking import split_text
+from marquee.operators import retrieval
 from marquee.operators.retrieval import chunk_texts
 
 
@@ -60,3 +62,12 @@ def test_chunk_texts_numbers_from_zero(spark):
         by_doc.setdefault(r["doc_id"], []).append(r["chunk_index"])
     assert 2 not in by_doc and 3 not in by_doc
     assert sorted(by_doc[1]).count(0) == 2
+
+
+def test_chunks_of_a_large_batch_leave_in_pieces():
+    """A task's memory holds the chunks of a few texts, not of a whole batch."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": ["word " * 200] * 1000})
+    parts = list(retrieval._chunked(batch, ["doc_id", "chunk_index", "chunk_text"], 350, 75))
+    per_text = len(split_text("word " * 200))
+    assert sum(p.num_rows for p in parts) == 1000 * per_text
+    assert max(p.num_rows for p in parts) == retrieval.TEXTS * per_text
