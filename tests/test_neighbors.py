@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import neighbors
-from marquee.operators.neighbors import nearest_neighbors
+from marquee.operators.neighbors import nearest_neighbors, nearest_others
 
 
 def brute(qvecs, ivecs, k, metric, exclude):
@@ -93,7 +93,8 @@ def test_unknown_metric_is_rejected_before_work(spark):
 def test_groups_follow_tasks_until_memory_asks_for_more():
     assert neighbors.groups_per_side(0, 4000) == neighbors.groups_per_side(500, 4000) == 1
     assert neighbors.groups_per_side(1_000_000, 4000) == 64
-    assert neighbors.groups_per_side(7_000_000, 4000) == 107
+    assert neighbors.groups_per_side(7_000_000, 4000) == 64
+    assert neighbors.groups_per_side(14_000_000, 4000) == 107
 
 
 @pytest.mark.parametrize("metric", neighbors.METRICS)
@@ -127,3 +128,28 @@ def test_copies_of_a_vector_are_searched_once_per_place_in_a_list(spark, monkeyp
     assert sizes == [4, 500]
     assert [r.id for r in got.where("query_key = 1").orderBy("rank").collect()] == [0, 2, 3]
     assert got.count() == 1500
+
+
+@pytest.mark.parametrize("metric", neighbors.METRICS)
+def test_rows_of_one_index_are_copied_once_per_group(spark, monkeypatch, metric):
+    """Searching an index with its own rows sends each row to as many tasks as there are groups, and finds the same."""
+    monkeypatch.setattr(neighbors, "groups_per_side", lambda rows, tasks: 4)
+    search, sent = neighbors._group_search, spark.sparkContext.accumulator(0)
+    vecs = make(60, np.random.default_rng(11))
+    vecs |= {2000 + i: dict(vecs[1003]) for i in range(12)}
+    ix = to_df(spark, vecs, "id")
+
+    def counted(*args):
+        one_way = search(*args)
+
+        def run(q, index):
+            sent.add(len(q))
+            return one_way(q, index)
+        return run
+
+    monkeypatch.setattr(neighbors, "_group_search", counted)
+    got = {}
+    for r in nearest_others(ix, 5, metric, block_rows=7).orderBy("query_key", "rank").collect():
+        got.setdefault(r.query_key, []).append(r.id)
+    assert sent.value == 4 * len(vecs)
+    assert got == {key: [i for i, _ in found] for key, found in brute(vecs, vecs, 5, metric, {k: k for k in vecs}).items()}
