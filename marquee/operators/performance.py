@@ -40,7 +40,10 @@ def with_trailer_overviews(titles: DataFrame, videos: DataFrame) -> DataFrame:
     best = (videos.where("description is not null and description != ''").groupBy(normalized_key(F.col("extracted_title")).alias("_key"))
             .agg(F.min_by(F.struct("video_id", "description"), F.struct(-F.coalesce("views", F.lit(0)), F.col("video_id"))).alias("top")))
     missing = F.col("overview").isNull() | (strip_ws(F.col("overview")) == "")
-    joined = titles.withColumn("_key", F.when(missing, normalized_key(F.col("title")))).join(best, "_key", "left")
+    # Titles that look for no trailer have no key; their ids spread them over all tasks.
+    keyed = titles.withColumn("_key", F.when(missing, normalized_key(F.col("title")))).withColumn(
+        "_spread", F.xxhash64(F.coalesce("_key", F.col("id").cast("string"))))
+    joined = keyed.join(best.withColumn("_spread", F.xxhash64("_key")), ["_key", "_spread"], "left")
     return joined.select(*[F.coalesce("top.description", "overview").alias(c) if c == "overview" else F.col(c) for c in titles.columns],
                          F.col("top.video_id").alias("video_id"), missing.alias("was_missing"))
 
