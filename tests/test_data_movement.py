@@ -1,8 +1,11 @@
 """How much data some operators send between tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import audience
 from marquee.operators.performance import with_trailer_overviews
 
 
@@ -25,3 +28,21 @@ def test_titles_with_an_overview_are_spread_over_tasks(spark, unmerged):
     assert [(r.id, r.overview) for r in filled.where("video_id = 'v'").collect()] == [(0, "From the trailer")]
     sizes = filled.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in sizes) < 200
+
+
+def test_comment_words_are_summed_up_before_they_move(spark, monkeypatch):
+    """Comments made up for the test; no shuffle may have a row per comment and word."""
+    plans, kept = [], audience.stored
+
+    def planned(df, label):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return kept(df, label)
+
+    monkeypatch.setattr(audience, "stored", planned)
+    videos = spark.createDataFrame([("v", "Show")], "video_id string, extracted_title string")
+    comments = spark.createDataFrame([("v", "1", "plot plot twist"), ("v", "2", "the plot"), ("v", "2", "the plot")],
+                                     "video_id string, comment_id string, text string")
+    found = {r.word: r.comments for r in audience.audience_keywords(videos, comments).collect()}
+    assert found == {"plot": 2, "twist": 1}
+    # One pair of aggregates removes identical comments, the other sums up words.
+    assert len(re.findall(r"Aggregate\(", plans[0])) == 4
