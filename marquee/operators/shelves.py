@@ -17,21 +17,27 @@ CLOSER = 1e-7
 
 
 def distinct_vectors(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Titles with the vector they have, named by its smallest title: (kind, id, vector), and the vectors'
-    weights: (kind, vector, titles, term, weight). Equal titles thus move as one."""
+    """Titles with the vector they have, named by its smallest title: (kind, id, vector), and the vectors:
+    (kind, vector, titles, terms, values). Equal titles thus move as one."""
     keyed = weights.select(F.struct("kind", "id").alias("title"), "term", "weight")
     rows = stored(sparse_rows(keyed, key="title").select("id.kind", "id.id", "terms", "values"), "title-vectors")
     vectors = stored(rows.groupBy("kind", "terms", "values").agg(F.min("id").alias("vector"), F.count("id").alias("titles")), "vectors")
-    long = vectors.select("kind", "vector", "titles", F.explode(F.arrays_zip("terms", "values")).alias("e"))
     return (rows.join(vectors, ["kind", "terms", "values"]).select("kind", "id", "vector"),
-            long.select("kind", "vector", "titles", F.col("e.terms").alias("term"), F.col("e.values").alias("weight")))
+            vectors.select("kind", "vector", "titles", "terms", "values"))
 
 
-def likeness_to_shelves(weights: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """Products of every vector with the sum of each shelf's vectors: (kind, vector, titles, shelf, products)."""
-    placed = weights.join(shelves, ["kind", "vector"], "left")
+def likeness_to_shelves(vectors: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Products of every vector with the sum of each shelf's vectors: (kind, vector, titles, shelf, products).
+
+    Vectors move whole and are taken apart where they lie. The sums are stored first, so that they go to the
+    vectors' entries unless the vocabulary is too large for that.
+    """
+    placed = vectors.join(shelves, ["kind", "vector"], "left").select(
+        "kind", "vector", "titles", "shelf", F.explode(F.arrays_zip("terms", "values")).alias("e")).select(
+        "kind", "vector", "titles", "shelf", F.col("e.terms").alias("term"), F.col("e.values").alias("weight"))
     sums = placed.groupBy("kind", "term").agg(F.array(*[
         F.sum(F.when(F.col("shelf") == s, F.col("titles") * F.col("weight")).otherwise(0.0)) for s in range(count)]).alias("sums"))
+    sums = stored(sums, "shelf-sums")
     return placed.join(sums, ["kind", "term"]).groupBy("kind", "vector", "titles", "shelf").agg(
         F.array(*[F.sum(F.col("weight") * F.col("sums")[s]) for s in range(count)]).alias("products"))
 
@@ -43,13 +49,13 @@ def themed_shelves(weights: DataFrame, count: int = 10, unsettled: float = 0.03,
     of each kind's titles is closer to another shelf's centre. Equal vectors share a shelf, and no shelf is
     empty unless a kind has fewer different vectors than shelves.
     """
-    titles, weights = distinct_vectors(weights)
+    titles, vectors = distinct_vectors(weights)
     seeds = Window.partitionBy("kind").orderBy(F.xxhash64("vector"), "vector")
-    shelves = (weights.select("kind", "vector").distinct().withColumn("shelf", F.row_number().over(seeds) - 1)
+    shelves = (vectors.select("kind", "vector").withColumn("shelf", F.row_number().over(seeds) - 1)
                       .where(F.col("shelf") < count))
     wanted = {(r.kind, r.shelf) for r in shelves.collect()}
     for _ in range(max_steps):
-        scored = stored(likeness_to_shelves(weights, shelves, count), "shelf-scores")
+        scored = stored(likeness_to_shelves(vectors, shelves, count), "shelf-scores")
         # The squared length of a shelf's sum is the sum of its members' products with it.
         own = F.col("products")[F.col("shelf")]
         lengths = {(r.kind, r.shelf): r.square ** 0.5 for r in scored.where("shelf is not null").groupBy("kind", "shelf").agg(

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import audience
+from marquee.operators import audience, shelves
 from marquee.operators.performance import with_trailer_overviews
 
 
@@ -46,3 +46,12 @@ def test_comment_words_are_summed_up_before_they_move(spark, monkeypatch):
     assert found == {"plot": 2, "twist": 1}
     # One pair of aggregates removes identical comments, the other sums up words.
     assert len(re.findall(r"Aggregate\(", plans[0])) == 4
+
+
+def test_shelf_steps_move_whole_vectors(spark):
+    vectors = spark.createDataFrame([("movie", 1, 1, ["a", "b"], [0.6, 0.8]), ("movie", 2, 1, ["a"], [1.0])],
+                                    "kind string, vector long, titles long, terms array<string>, values array<double>")
+    places = spark.createDataFrame([("movie", 1, 0), ("movie", 2, 1)], "kind string, vector long, shelf int")
+    scored = shelves.likeness_to_shelves(vectors, places, 2)
+    assert {r.vector: [round(p, 9) for p in r.products] for r in scored.collect()} == {1: [1.0, 0.6], 2: [0.6, 1.0]}
+    assert "BroadcastHashJoin [kind" in scored._jdf.queryExecution().sparkPlan().toString()
