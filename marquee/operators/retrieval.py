@@ -7,8 +7,8 @@ on the executors, one text at a time, so a long text costs its own length and no
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -20,7 +20,7 @@ from marquee.operators.catalog import CONTENT_TYPE
 from marquee.session import list_dirs, path_exists
 
 DIM = 768
-#: Texts cut into chunks at a time.
+#: Texts cut into chunks or turned into vectors at a time.
 TEXTS = 256
 
 
@@ -53,20 +53,18 @@ def chunk_texts(docs: DataFrame, text: str, keys: list[str], size: int = SIZE, o
 
 
 def _hash_vectors(dim: int):
-    @F.pandas_udf("array<float>")
-    def vectors(hashes: pd.Series) -> pd.Series:
-        out = []
-        for h in hashes:
-            v = np.zeros(dim, dtype=np.float64)
-            if h is not None and len(h):
-                h = np.asarray(h, dtype=np.int64)
-                sign = np.where((h >> 40) & 1, -1.0, 1.0)
-                np.add.at(v, np.mod(h, dim), sign)
-                norm = np.linalg.norm(v)
-                if norm > 0:
-                    v /= norm
-            out.append(v.astype(np.float32))
-        return pd.Series(out)
+    @F.arrow_udf("array<float>")
+    def vectors(hashes: pa.Array) -> pa.Array:
+        out = np.zeros((len(hashes), dim), np.float32)
+        for start in range(0, len(hashes), TEXTS):
+            part = hashes.slice(start, TEXTS)
+            lengths = np.nan_to_num(pc.list_value_length(part).to_numpy(zero_copy_only=False)).astype(np.int64)
+            h = part.flatten().to_numpy(zero_copy_only=False)
+            cell = np.repeat(np.arange(len(part)) * dim, lengths) + np.mod(h, dim)
+            v = np.bincount(cell, np.where((h >> 40) & 1, -1.0, 1.0), len(part) * dim).reshape(-1, dim)
+            norm = np.sqrt((v * v).sum(axis=1, keepdims=True))
+            out[start:start + TEXTS] = np.divide(v, norm, out=v, where=norm > 0)
+        return pa.ListArray.from_arrays(np.arange(len(hashes) + 1, dtype=np.int32) * dim, out.ravel())
     return vectors
 
 
