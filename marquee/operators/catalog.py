@@ -50,13 +50,13 @@ def serving_text(titles: DataFrame) -> DataFrame:
                                                   F.coalesce(F.col("overview"), F.lit(""))))
 
 
-def complete_training_titles(titles: DataFrame) -> DataFrame:
-    """Movies with a title and a text; series that also have both season and episode counts."""
+def complete_training_titles(titles: DataFrame, *keep: str) -> DataFrame:
+    """Movies with a title and a text; series that also have both season and episode counts. ``keep`` names further columns."""
     t = with_text_features(titles)
     movie = (F.col("showType") == "movie")
     series = (F.col("showType") == "series") & F.col("seasonCount").isNotNull() & F.col("episodeCount").isNotNull()
     return (t.filter(F.col("title").isNotNull() & F.col("text").isNotNull() & (movie | series))
-             .select("id", "showType", "title", "text", "seasonCount", "episodeCount"))
+             .select("id", "showType", "title", "text", "seasonCount", "episodeCount", *keep))
 
 
 def search_titles(titles: DataFrame, prefix: str, kind: str) -> DataFrame:

@@ -28,6 +28,11 @@ def term_counts(docs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS)
     return exploded.groupBy("kind", "id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def distinct_terms(text: F.Column, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> F.Column:
+    """The distinct non-stop tokens of a text."""
+    return F.array_except(tokens(text), F.array(*map(F.lit, stop_words)).cast("array<string>"))
+
+
 def fit_tfidf(docs: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS,
               counts: DataFrame | None = None) -> DataFrame:
     """Vocabulary of each kind: ``(kind, term, df, idf)`` over documents ``(kind, id, text)``.

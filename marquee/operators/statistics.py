@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import KINDS, TITLE_COLUMNS, complete_training_titles
-from marquee.operators.features import term_counts
+from marquee.operators.features import distinct_terms
 from marquee.operators.loads import new_keys
 from marquee.session import list_dirs, path_exists, run_dir
 from marquee.sources.catalog_pages import catalog_from_pages
@@ -24,6 +24,15 @@ TABLES = {
 }
 
 
+def crawl_terms(complete: DataFrame) -> DataFrame:
+    """Texts that hold a term, per crawl and kind: (job_id, kind, term, df).
+
+    Each text lies in one row, so its distinct terms are found there and only counts are shuffled.
+    """
+    return complete.select("job_id", "kind", F.explode(distinct_terms(F.col("text"))).alias("term")).groupBy(
+        "job_id", "kind", "term").agg(F.count("*").alias("df"))
+
+
 class ModelStatistics:
     """Statistics of one catalog under one folder, as additions per crawl."""
 
@@ -48,8 +57,8 @@ class ModelStatistics:
             return
         titles = stored(new_keys(catalog_from_pages(pages), self.read("ids"), "id", ["job_id", "page_no", "position"],
                                  [*TITLE_COLUMNS, "job_id"]), "new-titles")
-        complete = complete_training_titles(titles).join(titles.select("id", "job_id"), "id").withColumnRenamed("showType", "kind")
-        terms = term_counts(complete).join(titles.select("id", "job_id"), "id").groupBy("job_id", "kind", "term").agg(F.count("*").alias("df"))
+        complete = complete_training_titles(titles, "job_id").withColumnRenamed("showType", "kind")
+        terms = crawl_terms(complete)
 
         def sums(column: str, name: str) -> list:
             value = F.col(column).cast("long")

@@ -6,6 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 from marquee.operators.retrieval import _hash_vectors
+from marquee.operators.statistics import crawl_terms
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_hashed_vectors_take_little_more_memory_than_their_numbers(spark):
@@ -18,3 +23,12 @@ def test_hashed_vectors_take_little_more_memory_than_their_numbers(spark):
     assert peak < 1.5 * vectors.values.nbytes
     lengths = np.linalg.norm(vectors.values.to_numpy().reshape(-1, 768), axis=1)
     assert not lengths[:2].any() and np.allclose(lengths[2:], 1)
+
+
+def test_terms_of_a_crawl_are_summed_up_where_the_texts_lie(spark):
+    rows = spark.createDataFrame([("a", "movie", "Moon and moon river"), ("a", "movie", "The river"), ("b", "series", "")],
+                                 "job_id string, kind string, text string")
+    terms = crawl_terms(rows)
+    assert sorted(map(tuple, terms.collect())) == [("a", "movie", "moon", 1), ("a", "movie", "river", 2)]
+    steps = plan(terms).split("== Initial Plan ==")[-1]
+    assert steps.count("Exchange") == 1 and "Join" not in steps
