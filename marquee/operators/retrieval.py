@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -102,6 +102,12 @@ def _numbered(folder: str) -> tuple[int, int]:
     return int(first), int(last)
 
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One record per version and id, each partition in that order. Whole vectors are sorted once, after the shuffle."""
+    before = F.lag(F.lit(True)).over(Window.partitionBy("version", "id").orderBy("id"))
+    return records.withColumn("_before", before).where("_before is null").drop("_before").sortWithinPartitions("version", "id")
+
+
 class VectorStore:
     """Vector records in numbered versions under one folder, each readable for as long as the store exists.
 
@@ -160,7 +166,7 @@ class VectorStore:
             return rows.withColumn("version", (F.col("version") + before).cast("int")).select(*schema.fieldNames())
 
         # Files sorted by version let a read of an old one skip most of what came later.
-        (numbered(records, schemas.STORED_RECORD).dropDuplicates(["version", "id"]).sortWithinPartitions("version", "id")
+        (distinct_records(numbered(records, schemas.STORED_RECORD))
             .write.mode("errorifexists").parquet(f"{folder}/records"))
         # The contents of the written records count as listed, and the list completes the write.
         written = self.spark.read.schema(schemas.STORED_RECORD).parquet(f"{folder}/records").select(
