@@ -1,5 +1,7 @@
 """Blocked exact search against a brute-force NumPy search, on vectors with odd rows."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -153,3 +155,27 @@ def test_rows_of_one_index_are_copied_once_per_group(spark, monkeypatch, metric)
         got.setdefault(r.query_key, []).append(r.id)
     assert sent.value == 4 * len(vecs)
     assert got == {key: [i for i, _ in found] for key, found in brute(vecs, vecs, 5, metric, {k: k for k in vecs}).items()}
+
+
+def test_dense_vectors_take_little_memory_before_the_search(monkeypatch):
+    """Numbers, places and short forms of both sides, and few copies of them."""
+    vectors = np.random.default_rng(13).standard_normal((20_000, 64))
+    index = pd.DataFrame({"id": np.arange(len(vectors)), "values": list(vectors)})
+
+    def searched(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(neighbors, "_add_rare", searched)
+    tracemalloc.start()
+    with pytest.raises(InterruptedError):
+        neighbors._group_search(5, "cosine", 4096)(index.assign(query_key=index["id"], exclude_id=index["id"]), index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6.5 * vectors.nbytes
+
+
+def test_dense_queries_may_be_longer_than_the_index():
+    index = pd.DataFrame({"id": [1, 2], "values": [np.array([1.0, 0.0]), np.array([0.0, 1.0])]})
+    queries = pd.DataFrame({"query_key": [7], "exclude_id": [neighbors.NO_ID], "values": [np.array([0.0, 3.0, 4.0])]})
+    found = neighbors._group_search(1, "cosine", 10)(queries, index)
+    assert found["id"].tolist() == [2] and found["similarity"].round(9).tolist() == [0.6]
