@@ -179,3 +179,15 @@ def test_dense_queries_may_be_longer_than_the_index():
     queries = pd.DataFrame({"query_key": [7], "exclude_id": [neighbors.NO_ID], "values": [np.array([0.0, 3.0, 4.0])]})
     found = neighbors._group_search(1, "cosine", 10)(queries, index)
     assert found["id"].tolist() == [2] and found["similarity"].round(9).tolist() == [0.6]
+
+
+def test_few_pairs_are_scored_in_full(monkeypatch):
+    """The short products alone tell how near the nearest are; only pairs that can be among them are scored again."""
+    rng, n, k = np.random.default_rng(11), 6000, 9
+    rows = pd.DataFrame({"id": np.arange(n), "terms": [rng.choice(400, 20, replace=False) for _ in range(n)],
+                         "values": list(rng.uniform(0.1, 1.0, (n, 20)))})
+    scored, products = [], neighbors._products
+    monkeypatch.setattr(neighbors, "_products", lambda *args: scored.append(len(args[-1])) or products(*args))
+    queries = rows[:256].assign(query_key=rows["id"], exclude_id=rows["id"])
+    assert len(neighbors._group_search(k, "cosine", neighbors.TILE_ROWS)(queries, rows)) == k * len(queries)
+    assert sum(scored) < 4 * k * len(queries)
