@@ -191,3 +191,32 @@ def test_few_pairs_are_scored_in_full(monkeypatch):
     queries = rows[:256].assign(query_key=rows["id"], exclude_id=rows["id"])
     assert len(neighbors._group_search(k, "cosine", neighbors.TILE_ROWS)(queries, rows)) == k * len(queries)
     assert sum(scored) < 4 * k * len(queries)
+
+
+@pytest.mark.parametrize("lowest", [0.1, -1.0])
+def test_a_mutual_search_finds_the_neighbours_of_both_sides(monkeypatch, lowest):
+    """Both lists come from one set of products, and equal those of two searches; also with copies and empty vectors."""
+    rng, n, k, made = np.random.default_rng(13), 3000, 9, []
+    terms = [rng.choice(700, 12, replace=False) for _ in range(n)]
+    values = list(rng.uniform(lowest, 1.0, (n, 12)))
+    for i in range(40):
+        terms[2 * i + 1500], values[2 * i + 1500] = terms[1], values[1]
+        terms[2 * i + 300], values[2 * i + 300] = np.zeros(0, int), np.zeros(0)
+    rows = pd.DataFrame({"id": np.arange(n), "terms": terms, "values": values})
+    rows["listed"] = rows.groupby(rows["terms"].map(tuple)).cumcount() <= k
+    rows["query_key"] = rows["exclude_id"] = rows["id"]
+    sides = [rows[rows["id"] % 3 == 0], rows[rows["id"] % 3 > 0]]
+    one_way = neighbors._group_search(k, "cosine", 700)
+    want = pd.concat([one_way(q, ix[ix["listed"]]) for q, ix in (sides, sides[::-1])])
+    matmul = np.matmul
+    monkeypatch.setattr(neighbors.np, "matmul", lambda *args, **named: made.append(len(args[0]) * args[1].shape[1]) or matmul(*args, **named))
+    found = neighbors._group_search(k, "cosine", 700, mutual=True)(pd.concat(sides), sides[1])
+    assert sum(made) <= len(sides[0]) * len(sides[1])
+    found, want = (x.sort_values(["query_key", "skey", "id"], ascending=[True, False, True]) for x in (found, want))
+    # Lists of the whole index are compared: of a group's list, only what can stay in them counts.
+    assert np.array_equal(found.groupby("query_key")["skey"].max(), want.groupby("query_key")["skey"].max())
+    full = pd.concat([one_way(side, side[side["listed"]]) for side in sides])
+    lists = [pd.concat([x, full]).sort_values(["query_key", "skey", "id"], ascending=[True, False, True]).groupby("query_key").head(k)
+             for x in (found, want)]
+    assert np.array_equal(lists[0][["query_key", "id"]], lists[1][["query_key", "id"]])
+    assert np.allclose(lists[0]["similarity"], lists[1]["similarity"])
