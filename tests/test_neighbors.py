@@ -220,3 +220,10 @@ def test_a_mutual_search_finds_the_neighbours_of_both_sides(monkeypatch, lowest)
              for x in (found, want)]
     assert np.array_equal(lists[0][["query_key", "id"]], lists[1][["query_key", "id"]])
     assert np.allclose(lists[0]["similarity"], lists[1]["similarity"])
+
+
+@pytest.mark.parametrize("index_rows,query_rows", [(70_000, 3_000), (70_000, 70_000), (4_000_000, 270_000), (5_000, 300_000)])
+def test_a_search_moves_few_copies_of_the_larger_side(index_rows, query_rows):
+    down, across = neighbors.grid(index_rows, query_rows, 24)
+    assert index_rows * across + query_rows * down <= 5 * (index_rows + query_rows)
+    assert down * across >= 12
