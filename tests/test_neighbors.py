@@ -227,3 +227,10 @@ def test_a_search_moves_few_copies_of_the_larger_side(index_rows, query_rows):
     down, across = neighbors.grid(index_rows, query_rows, 24)
     assert index_rows * across + query_rows * down <= 5 * (index_rows + query_rows)
     assert down * across >= 12
+
+
+@pytest.mark.parametrize("metric", neighbors.METRICS)
+def test_groups_without_rows_are_no_obstacle(spark, monkeypatch, metric):
+    monkeypatch.setattr(neighbors, "groups_per_side", lambda rows, tasks: 6)
+    vecs = make(5, np.random.default_rng(17))
+    assert nearest_others(to_df(spark, vecs, "id"), 3, metric).count() == 15
